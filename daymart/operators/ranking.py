@@ -44,6 +44,9 @@ class Outputs:
     percent_rank: str | None = None
     ntile: tuple[str, int] | None = None
     group_rows: str | None = None
+    # Running sums of this column by position: adds prefix_sum / prefix_count (sum and non-null
+    # count from the group's first row to this row) and group_sum / group_count.
+    prefix_of: str | None = None
 
 
 def ranked(
@@ -76,6 +79,11 @@ def ranked(
         local = local.withColumn("_lrk", F.rank().over(w))
     if outputs.dense_rank:
         local = local.withColumn("_ldr", F.dense_rank().over(w))
+    if outputs.prefix_of:
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        v = F.col(outputs.prefix_of)
+        local = local.withColumn("_lps", F.sum(F.coalesce(v, F.lit(0))).over(upto))
+        local = local.withColumn("_lpc", F.count(v).over(upto))
     if outputs.cume_dist:
         # Default frame with an ordering: RANGE UNBOUNDED PRECEDING .. CURRENT ROW (peers included).
         local = local.withColumn("_lle", F.count(F.lit(1)).over(w))
@@ -88,6 +96,9 @@ def ranked(
     slice_aggs = [F.count(F.lit(1)).alias("_n")]
     if outputs.dense_rank:
         slice_aggs.append(F.max("_ldr").alias("_nd"))
+    if outputs.prefix_of:
+        slice_aggs.append(F.sum(F.coalesce(F.col(outputs.prefix_of), F.lit(0))).alias("_ss"))
+        slice_aggs.append(F.count(outputs.prefix_of).alias("_sc"))
     slices = local.groupBy(_G, _R).agg(*slice_aggs)
     before = Window.partitionBy(_G).orderBy(_R).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(_G)
@@ -101,6 +112,16 @@ def ranked(
             if outputs.dense_rank
             else []
         ),
+        *(
+            [
+                F.coalesce(F.sum("_ss").over(before), F.lit(0)).alias("_soff"),
+                F.coalesce(F.sum("_sc").over(before), F.lit(0)).alias("_coff"),
+                F.sum("_ss").over(whole).alias("_gs"),
+                F.sum("_sc").over(whole).alias("_gc"),
+            ]
+            if outputs.prefix_of
+            else []
+        ),
     )
     joined = local.join(offsets, [_G, _R])
 
@@ -131,6 +152,13 @@ def ranked(
         extra.append(ntile_of(rn, tot, buckets).alias(name))
     if outputs.group_rows:
         extra.append(tot.cast("long").alias(outputs.group_rows))
+    if outputs.prefix_of:
+        extra += [
+            (F.col("_lps") + F.col("_soff")).alias("prefix_sum"),
+            (F.col("_lpc") + F.col("_coff")).alias("prefix_count"),
+            F.col("_gs").alias("group_sum"),
+            F.col("_gc").alias("group_count"),
+        ]
     return joined.select(*[F.col(c) for c in data_cols], *extra)
 
 
