@@ -113,6 +113,10 @@ def parse_lines(
         reason = reason.when(
             F.col(f"_t{i}").isNotNull() & F.col(f.name).isNull(), F.lit(f"bad {f.name}")
         )
+    if day_column in schema.names:
+        key = F.col(day_column)
+        valid = key.rlike("^[0-9]{8}$") & F.try_to_date(key, "yyyyMMdd").isNotNull()
+        reason = reason.when(key.isNotNull() & ~valid, F.lit(f"bad {day_column}"))
     if day is not None:
         reason = reason.when(F.col(day_column) != day, F.lit(f"{day_column} is not {day}"))
     return parsed.select("value", *schema.names, reason.alias("_reason"))
