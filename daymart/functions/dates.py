@@ -8,7 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_KEY = "yyyyMMdd"
-_EPOCH_NTZ = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def day_key_to_date(day_key: Column) -> Column:
@@ -36,7 +39,7 @@ def day_key_range(begin: str, days: int) -> tuple[str, str]:
 
 def epoch_seconds_to_wall(seconds: Column, zone: str = "UTC") -> Column:
     """Wall-clock time (``timestamp_ntz``) of Unix ``seconds`` in ``zone``."""
-    utc_wall = F.timestamp_add("SECOND", seconds, _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("SECOND", seconds, _epoch_ntz())
     if zone == "UTC":
         return utc_wall
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
@@ -49,7 +52,7 @@ def epoch_seconds_to_day_key(seconds: Column, zone: str = "UTC") -> Column:
 
 def instant_to_utc_text(ts: Column, pattern: str) -> Column:
     """Format a timestamp instant as UTC wall-clock text."""
-    wall = F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)
+    wall = F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())
     return F.date_format(wall, pattern)
 
 

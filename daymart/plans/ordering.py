@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymart.operators.ranking import Outputs, ranked
@@ -11,26 +11,32 @@ from daymart.sources.warehouse import read_table
 
 ORDER_COLUMNS = column_names(ORDER_FACTS)
 
-# Highest price first; ties broken by key columns so only identical copies stay tied.
-BY_PRICE_DESC = [
-    F.col("original_price").desc_nulls_last(),
-    F.col("order_id").asc(),
-    F.col("dt").asc(),
-    F.col("order_status").asc(),
-]
-# Newest submission first, same tie-break.
-BY_SUBMITTED_DESC = [
-    F.col("submitted_at").desc_nulls_last(),
-    F.col("order_id").asc(),
-    F.col("dt").asc(),
-    F.col("order_status").asc(),
-]
+
+
+def by_price_desc() -> list[Column]:
+    """Highest price first; ties broken by key columns so only identical copies stay tied."""
+    return [
+        F.col("original_price").desc_nulls_last(),
+        F.col("order_id").asc(),
+        F.col("dt").asc(),
+        F.col("order_status").asc(),
+    ]
+
+
+def by_submitted_desc() -> list[Column]:
+    """Newest submission first, with the same tie-break."""
+    return [
+        F.col("submitted_at").desc_nulls_last(),
+        F.col("order_id").asc(),
+        F.col("dt").asc(),
+        F.col("order_status").asc(),
+    ]
 
 
 def order_row_number(order_facts: DataFrame) -> DataFrame:
     """Each merchant's rows numbered from newest to oldest, without repeats (a merchant with a
     large share of the rows is numbered by many tasks)."""
-    out = ranked(order_facts, ["poi_id"], BY_SUBMITTED_DESC, Outputs(row_number="row_num"))
+    out = ranked(order_facts, ["poi_id"], by_submitted_desc(), Outputs(row_number="row_num"))
     return out.select("poi_id", "row_num", "order_id", "submitted_at", "dt", "order_status")
 
 
@@ -115,7 +121,7 @@ def run_order_price_percent_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def positions_by_price(order_facts: DataFrame) -> DataFrame:
     """Every row with its 1-based position in the total order by price (range-split)."""
-    out = ranked(order_facts, [], BY_PRICE_DESC, Outputs(row_number="pos"))
+    out = ranked(order_facts, [], by_price_desc(), Outputs(row_number="pos"))
     return out.select("pos", *ORDER_COLUMNS)
 
 
@@ -125,8 +131,8 @@ def top_priced_orders(order_facts: DataFrame, n: int = 100) -> DataFrame:
     ``orderBy().limit()`` plans as a per-partition top-n merged into one (TakeOrderedAndProject);
     only the ``n`` survivors are numbered.
     """
-    top = order_facts.orderBy(*BY_PRICE_DESC).limit(n)
-    pos = F.row_number().over(Window.orderBy(*BY_PRICE_DESC)).cast("long")
+    top = order_facts.orderBy(*by_price_desc()).limit(n)
+    pos = F.row_number().over(Window.orderBy(*by_price_desc())).cast("long")
     return top.select(pos.alias("pos"), *ORDER_COLUMNS)
 
 
@@ -153,10 +159,10 @@ def order_page(
     """
     first = (page - 1) * size + 1
     if page * size <= max_top_rows:
-        rows = order_facts.orderBy(*BY_SUBMITTED_DESC).offset(first - 1).limit(size)
-        num = (F.row_number().over(Window.orderBy(*BY_SUBMITTED_DESC)) + (first - 1)).cast("long")
+        rows = order_facts.orderBy(*by_submitted_desc()).offset(first - 1).limit(size)
+        num = (F.row_number().over(Window.orderBy(*by_submitted_desc())) + (first - 1)).cast("long")
         return rows.select(num.alias("row_num"), *ORDER_COLUMNS)
-    numbered = ranked(order_facts, [], BY_SUBMITTED_DESC, Outputs(row_number="row_num"))
+    numbered = ranked(order_facts, [], by_submitted_desc(), Outputs(row_number="row_num"))
     return numbered.where(F.col("row_num").between(first, page * size)).select(
         "row_num", *ORDER_COLUMNS
     )

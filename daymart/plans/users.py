@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.functions.dates import day_key_range
 from daymart.operators.frames import UNBOUNDED, day_range_sums, row_frame_sums
 from daymart.sources.warehouse import read_table
 
-# Rows of a user in window order; rows still tied after these are identical.
-USER_ROW_ORDER = [
-    F.col("ord_time").asc(),
-    F.col("dt").asc(),
-    F.col("ord_num").asc_nulls_first(),
-]
+
+
+def user_row_order() -> list[Column]:
+    """Rows of a user in window order; rows still tied after these are identical."""
+    return [F.col("ord_time").asc(), F.col("dt").asc(), F.col("ord_num").asc_nulls_first()]
+
+
 USER_COLUMNS = ["user_id", "ord_time", "dt", "ord_num"]
 
 
@@ -95,7 +96,7 @@ FROM user_daily_orders
 
 
 def user_orders_frames(daily: DataFrame, frames: dict[str, tuple[int | None, int | None]]):
-    out = row_frame_sums(daily, ["user_id"], USER_ROW_ORDER, "ord_num", frames)
+    out = row_frame_sums(daily, ["user_id"], user_row_order(), "ord_num", frames)
     return out.select(*USER_COLUMNS, *frames.keys())
 
 
