@@ -74,26 +74,27 @@ def row_frame_sums(
     out = base
     sums: list[Column] = []
     for i, (name, (start, end)) in enumerate(frames.items()):
-        # Upper end: prefix at min(pos + end, n).
+        # Upper end: prefix at pos + end, clamped to [0, n] (prefix 0 is 0).
         if end is None:
             hi_s, hi_c = F.col("group_sum"), F.col("group_count")
         elif end == 0:
             hi_s, hi_c = F.col("prefix_sum"), F.col("prefix_count")
         else:
-            hi = F.least(F.col("_pos") + end, F.col("_n"))
+            hi = F.least(F.greatest(F.col("_pos") + end, F.lit(0)), F.col("_n"))
             out = out.join(
                 prefix.withColumnsRenamed({"_pps": f"_hs{i}", "_ppc": f"_hc{i}"}),
                 (F.col("_grp") == F.col("_pg")) & (F.col("_pp") == hi),
                 "left",
             ).drop("_pg", "_pp")
-            hi_s, hi_c = F.col(f"_hs{i}"), F.col(f"_hc{i}")
-        # Lower end: prefix at max(pos + start - 1, 0), which is 0 before the first row.
+            hi_s = F.coalesce(F.col(f"_hs{i}"), F.lit(0))
+            hi_c = F.coalesce(F.col(f"_hc{i}"), F.lit(0))
+        # Lower end: prefix at pos + start - 1, clamped likewise; an empty frame gives null.
         if start is None:
             lo_s, lo_c = F.lit(0), F.lit(0)
         elif start == 0:
             lo_s, lo_c = F.col("prefix_sum") - v, F.col("prefix_count") - vc
         else:
-            lo = F.col("_pos") + start - 1
+            lo = F.least(F.greatest(F.col("_pos") + start - 1, F.lit(0)), F.col("_n"))
             out = out.join(
                 prefix.withColumnsRenamed({"_pps": f"_ls{i}", "_ppc": f"_lc{i}"}),
                 (F.col("_grp") == F.col("_pg")) & (F.col("_pp") == lo),
