@@ -231,6 +231,29 @@ def run_merchant_first_signing(spark: SparkSession, root: str) -> DataFrame:
     return merchant_first_signing(read_table(spark, root, "poi_daily"))
 
 
+def first_signing_flags(poi_daily: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per merchant snapshot day: the merchant id when that day is its first-signing day (Unix
+    seconds read as a day in ``zone``), else null - the per-row flag that daily signing counts
+    are built from. Repeated snapshot rows give one row."""
+    snaps = poi_daily.select("poi_id", "dt", "first_signed_at").dropDuplicates(["poi_id", "dt"])
+    signed_today = epoch_seconds_to_day_key(F.col("first_signed_at"), zone) == F.col("dt")
+    return snaps.select(
+        "poi_id", "dt", F.when(signed_today, F.col("poi_id")).alias("first_signing_poi")
+    )
+
+
+FIRST_SIGNING_FLAGS_SQL = """
+SELECT DISTINCT poi_id, dt,
+       CASE WHEN strftime(make_timestamp(first_signed_at * 1000000), '%Y%m%d') = dt THEN poi_id END
+           AS first_signing_poi
+FROM poi_daily
+"""
+
+
+def run_first_signing_flags(spark: SparkSession, root: str) -> DataFrame:
+    return first_signing_flags(read_table(spark, root, "poi_daily"))
+
+
 def signing_day_keys(poi_daily: DataFrame) -> DataFrame:
     """Distinct (merchant, first signing) pairs with the signing day in UTC and UTC+8."""
     pairs = poi_daily.select("poi_id", "first_signed_at").distinct()
