@@ -45,15 +45,20 @@ def hot_keys(
     df: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
 ) -> DataFrame:
     """Keys of ``df`` holding more than ``rows_per_task`` rows, with the number of salts each
-    needs (``_salts``). Without ``rows_per_task`` the limit is the average rows per shuffle
-    partition, so at most that many keys can qualify: the result is small by construction."""
+    needs (``_salts``), as a small materialised DataFrame.
+
+    Without ``rows_per_task`` the budget is the average rows per shuffle partition, so at most
+    that many keys can qualify: the list brought to the driver is bounded by the shuffle width.
+    """
+    spark = df.sparkSession
     if rows_per_task is None:
         total = df.count()
-        rows_per_task = max(1, math.ceil(total / max(1, shuffle_partitions(df.sparkSession))))
+        rows_per_task = max(1, math.ceil(total / max(1, shuffle_partitions(spark))))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > rows_per_task).select(
+    hot = counts.where(F.col("_rows") > rows_per_task).select(
         *keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts")
     )
+    return spark.createDataFrame(hot.collect(), hot.schema)
 
 
 def _row_salt(df: DataFrame, salts: Column) -> Column:
@@ -70,17 +75,24 @@ def skew_join(
 ) -> DataFrame:
     """Inner equi-join of ``big`` and ``other`` on ``on`` that splits hot keys of ``big``.
 
-    ``extra_condition(left, right)`` may add a non-equality condition (for example an ordering
-    between the two sides of a self-join); its column names refer to the aliases ``l`` and ``r``.
+    Keys of ``big`` over the per-task row budget get several salt values: their rows are spread
+    over the salts by a hash of the row, and the matching rows of ``other`` are copied to every
+    salt. Without hot keys this is the plain join. ``extra_condition`` may add a non-equality
+    condition (for example an ordering between the two sides of a self-join); columns are
+    referred to through the aliases ``l`` and ``r``.
     """
-    hot = F.broadcast(hot_keys(big, on, rows_per_task))
+    hot = hot_keys(big, on, rows_per_task)
+    cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in on]
+    if extra_condition is not None:
+        cond.append(extra_condition)
+    if hot.isEmpty():
+        return big.alias("l").join(other.alias("r"), cond, "inner")
+    hot = F.broadcast(hot)
     left = big.join(hot, list(on), "left")
     left = left.withColumn("_salt", _row_salt(big, F.col("_salts"))).drop("_salts")
     right = other.join(hot, list(on), "left")
     right = right.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
     ).drop("_salts")
-    cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in on] + [F.col("l._salt") == F.col("r._salt")]
-    if extra_condition is not None:
-        cond.append(extra_condition)
+    cond.append(F.col("l._salt") == F.col("r._salt"))
     return left.alias("l").join(right.alias("r"), cond, "inner")
