@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymart.session import shuffle_partitions
+from daymart.session import ensure_checkpoint_dir, shuffle_partitions
 
 _G = "_rank_group"
 _R = "_rank_range"
@@ -91,6 +91,7 @@ def ranked(
     # The range boundaries come from sampling the input, so two evaluations of the slicing could
     # disagree. The sliced rows are materialised once in the shared checkpoint folder; counts and
     # results are both read from that copy, which also cuts the lineage for executor loss.
+    ensure_checkpoint_dir(spark)
     local = local.checkpoint(eager=True)
 
     slice_aggs = [F.count(F.lit(1)).alias("_n")]

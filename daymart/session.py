@@ -12,10 +12,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-shared folder named by ``spark.checkpoint.dir``.
+    """The cluster-shared folder for a job's intermediate data.
 
-    Every intermediate table, checkpoint and sink folder of a job is created below it, so that
-    the data survives the loss of any executor and is visible from every node.
+    It is ``spark.checkpoint.dir`` when set, else the SparkContext's checkpoint folder, else a
+    folder inside ``spark.sql.warehouse.dir`` (the catalog's table storage, shared on a cluster).
+    Every intermediate table, checkpoint and sink folder of a job is created below it, so the
+    data survives the loss of any executor and is visible from every node.
     """
     root = None
     with contextlib.suppress(Exception):
@@ -25,12 +27,17 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_daymart"
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the SparkContext's checkpoints at the shared root when nothing is configured."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared root for one run of one job."""
     return f"{shared_root(spark)}/daymart/{label}-{uuid.uuid4().hex[:12]}"
