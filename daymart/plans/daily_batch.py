@@ -26,9 +26,9 @@ from daymart.plans.orders import merchant_order_totals
 from daymart.plans.payments import payment_method_daily_summary
 from daymart.plans.tables import merge_into_state, write_user_daily_mart
 from daymart.session import fresh_dir
+from daymart.sources.partitioned import write_partitioned
 from daymart.sources.warehouse import read_table
 
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 STEPS = (
     "load_orders",
     "merge_order_state",
@@ -52,7 +52,7 @@ def _done(spark: SparkSession, base: str, day: str, step: str) -> int | None:
 
 
 def _write_report(df: DataFrame, path: str) -> int:
-    df.write.mode("overwrite").options(**DYNAMIC).partitionBy("dt").parquet(path)
+    write_partitioned(df, path)
     return df.sparkSession.read.parquet(path).count()
 
 

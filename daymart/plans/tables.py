@@ -10,10 +10,10 @@ from daymart.functions.dates import day_key_to_date
 from daymart.operators.dedup import orders_as_placed
 from daymart.plans import sql
 from daymart.session import fresh_dir
+from daymart.sources.partitioned import write_partitioned
 from daymart.sources.schemas import ENTRY_EVENTS, ORDER_FACTS, USER_DAILY_ORDERS
 from daymart.sources.warehouse import read_table
 
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
 def user_daily_mart(order_facts: DataFrame, days: list[str] | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def write_user_daily_mart(order_facts: DataFrame, path: str, days: list[str] | N
     """Build the mart (all days, or only ``days``) into the dt-partitioned table at ``path``,
     replacing only the partitions that are rebuilt."""
     mart = user_daily_mart(order_facts, days)
-    mart.write.mode("overwrite").options(**DYNAMIC).partitionBy("dt").parquet(path)
+    write_partitioned(mart, path)
 
 
 def read_user_daily_mart(spark: SparkSession, path: str) -> DataFrame:
@@ -104,7 +104,7 @@ def merge_into_state(spark: SparkSession, state_path: str, incoming: DataFrame)
     staging = fresh_dir(spark, "order-state-staging")
     merged.write.parquet(staging)
     staged = spark.read.schema(state_schema).parquet(staging)
-    staged.write.mode("overwrite").options(**DYNAMIC).partitionBy("first_dt").parquet(state_path)
+    write_partitioned(staged, state_path, ["first_dt"])
 
 
 def _state_schema():
@@ -169,15 +169,13 @@ def rewrite_summary_days(order_facts: DataFrame, path: str, first: str, last: st
     """Recompute days ``first``..``last`` of the summary at ``path`` with distinct order counts
     and overwrite exactly those partitions (dynamic partition overwrite)."""
     days = order_facts.where(F.col("dt").between(first, last))
-    merchant_order_summary(days, distinct_orders=True).write.mode("overwrite").options(
-        **DYNAMIC
-    ).partitionBy("dt").parquet(path)
+    write_partitioned(merchant_order_summary(days, distinct_orders=True), path)
 
 
 def run_daily_summary_partition_rewrite(spark: SparkSession, root: str) -> DataFrame:
     order_facts = read_table(spark, root, "order_facts")
     path = f"{fresh_dir(spark, 'merchant-summary')}/summary"
-    merchant_order_summary(order_facts).write.partitionBy("dt").parquet(path)
+    write_partitioned(merchant_order_summary(order_facts), path, mode="replace_all")
     rewrite_summary_days(order_facts, path, "20231110", "20231112")
     return spark.read.schema("poi_id bigint, orders bigint, dt string").parquet(path).select(
         "dt", "poi_id", "orders"
@@ -193,8 +191,8 @@ FROM order_facts GROUP BY dt, poi_id
 
 
 def write_by_day(df: DataFrame, path: str) -> None:
-    """Write a table partitioned by ``dt``, one folder per day (one file per day here)."""
-    df.repartition("dt").write.mode("overwrite").partitionBy("dt").parquet(path)
+    """Write a table partitioned by ``dt``, one folder per day."""
+    write_partitioned(df, path, mode="replace_all")
 
 
 def scan_day(spark: SparkSession, path: str, schema, day: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+from daymart.sources.partitioned import write_partitioned
+
 
 
 def start_distinct_counts(
@@ -42,15 +43,13 @@ def start_distinct_counts(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         kept = batch.dropDuplicates(cols).withColumn("batch_id", F.lit(batch_id))
-        kept.write.mode("overwrite").options(**DYNAMIC).partitionBy(day_col, "batch_id").parquet(
-            log_dir
-        )
+        write_partitioned(kept, log_dir, [day_col, "batch_id"])
         days = [r[0] for r in kept.select(day_col).distinct().collect()]
         if not days:
             return
         log = spark.read.parquet(log_dir).where(F.col(day_col).isin(*days))
         counts = log.groupBy(*keys).agg(F.count_distinct(distinct_col).alias(count_name))
-        counts.write.mode("overwrite").options(**DYNAMIC).partitionBy(day_col).parquet(counts_dir)
+        write_partitioned(counts, counts_dir, [day_col])
 
     writer = kept_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
