@@ -24,7 +24,7 @@ def start_order_ingest(
     table: str,
     quarantine: str,
     checkpoint: str,
-    files_per_batch: int = 8,
+    files_per_batch: int = 100,
     available_now: bool = True,
     fmt: TextFormat = TextFormat(),
 ) -> list[StreamingQuery]:
