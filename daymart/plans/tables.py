@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from daymart.functions.dates import day_key_to_date
 from daymart.operators.dedup import orders_as_placed
@@ -90,9 +91,10 @@ def merge_into_state(spark: SparkSession, state_path: str, incoming: DataFrame)
     state_schema = _state_schema()
     try:
         existing = spark.read.schema(state_schema).parquet(state_path)
-        existing.limit(1).count()
-    except Exception:
-        existing = spark.createDataFrame([], state_schema)
+    except AnalysisException:
+        # No state yet: every incoming order is new, so the reduced rows are the state.
+        write_partitioned(_pick_latest(_as_candidates(incoming)), state_path, ["first_dt"])
+        return
     keys = incoming.select("order_id").distinct()
     touched = existing.join(keys, "order_id", "left_semi").select("first_dt").distinct()
     arriving = incoming.groupBy("order_id").agg(F.min("dt").alias("first_dt")).select("first_dt")
