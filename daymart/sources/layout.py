@@ -36,10 +36,3 @@ def cluster_by(df: DataFrame, by: Sequence[str], partitions: int | None = None)
 def write_layout(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write each partition as its own file(s), keeping the rows' order within the partition."""
     df.write.mode("overwrite").format(fmt).save(path)
-
-
-def read_with_file(df_reader_result: DataFrame) -> DataFrame:
-    """Tag rows read from files with their file and position-preserving metadata."""
-    from pyspark.sql import functions as F
-
-    return df_reader_result.select("*", F.col("_metadata.file_path").alias("file_path"))

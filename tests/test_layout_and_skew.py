@@ -98,7 +98,10 @@ def test_join_strategies_in_plans(spark, small_root):
     o = read_table(spark, small_root, "order_facts")
     p = read_table(spark, small_root, "poi_daily")
     c = read_table(spark, small_root, "city_dim")
-    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
     assert "BroadcastHashJoin" in plan(joins.order_city_broadcast_join(o, c))
     assert "SortMergeJoin" in plan(joins.order_merchant_shuffle_join(o, p))
     comma = plan(joins.order_merchant_comma_join(o, p))
