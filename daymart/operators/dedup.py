@@ -35,3 +35,22 @@ def orders_as_placed(
     """
     aggs = [F.min("dt").alias("dt")] + [_largest_on_first_day(c).alias(c) for c in columns]
     return order_facts.groupBy("order_id").agg(*aggs)
+
+
+def orders_dated_between(
+    order_facts: DataFrame,
+    first_day: str,
+    last_day: str,
+    columns: Sequence[str] = ("poi_id", "city_id", "original_price", "user_id"),
+) -> DataFrame:
+    """``orders_as_placed`` restricted to orders whose first day lies in [first_day, last_day].
+
+    Such an order has rows in the period and none before it, and its values come from rows in
+    the period. So only the period's rows are reduced, after an anti-join with the ids of orders
+    seen before ``first_day`` - a scan of the ``order_id`` column alone - instead of reducing the
+    whole history with every value column.
+    """
+    dt = F.col("dt")
+    earlier = order_facts.where(dt < first_day).select("order_id")
+    period = order_facts.where(dt.between(first_day, last_day))
+    return orders_as_placed(period.join(earlier, "order_id", "left_anti"), columns)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.functions.dates import epoch_seconds_to_day_key
-from daymart.operators.dedup import orders_as_placed
+from daymart.operators.dedup import orders_as_placed, orders_dated_between
 from daymart.operators.joins import skew_join
 from daymart.operators.ranking import Outputs, ranked
 from daymart.plans import sql
@@ -47,12 +47,11 @@ def top_tile_revenue(
 def merchant_top_quintile_revenue(order_facts: DataFrame, day: str = "20231101") -> DataFrame:
     """For one day, per city, the revenue of the top fifth of merchants by order count.
 
-    An order is dated by its first day, so only rows up to ``day`` can matter: the scan is
-    limited to them before the orders are reduced.
+    Orders are dated by their first day; only the day's rows are reduced, after dropping orders
+    already seen on an earlier day.
     """
-    upto = order_facts.where(F.col("dt") <= day)
-    orders = orders_as_placed(upto, ["poi_id", "city_id", "original_price"])
-    return top_tile_revenue(orders.where(F.col("dt") == day)).select(
+    orders = orders_dated_between(order_facts, day, day, ["poi_id", "city_id", "original_price"])
+    return top_tile_revenue(orders).select(
         "city_id", "top_merchants", F.col("top_revenue").cast("decimal(28,2)")
     )
 
@@ -172,10 +171,9 @@ def merchant_penetration(
     end: str = "20231130",
 ) -> DataFrame:
     """Per city over [begin, end]: listed merchants, those with an order, and their share."""
-    orders = orders_as_placed(order_facts.where(F.col("dt") <= end), ["poi_id"])
+    orders = orders_dated_between(order_facts, begin, end, ["poi_id"])
     active = (
-        orders.where(F.col("dt").between(begin, end))
-        .select("poi_id")
+        orders.select("poi_id")
         .distinct()
         .withColumn("_active", F.lit(1))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from daymart.functions.dates import day_key_to_date
-from daymart.operators.dedup import orders_as_placed
+from daymart.operators.dedup import orders_as_placed, orders_dated_between
 from daymart.plans import sql
 from daymart.session import fresh_dir
 from daymart.sources.partitioned import write_partitioned
@@ -20,12 +20,12 @@ from daymart.sources.warehouse import read_table
 def user_daily_mart(order_facts: DataFrame, days: list[str] | None = None) -> DataFrame:
     """Per user and order day: the number of orders (orders dated by their first day, with the
     largest non-null user of that day; orders without a user are left out)."""
-    source = order_facts
-    if days:
-        source = order_facts.where(F.col("dt") <= max(days))
-    orders = orders_as_placed(source, ["user_id"]).where(F.col("user_id").isNotNull())
     if days:
+        orders = orders_dated_between(order_facts, min(days), max(days), ["user_id"])
         orders = orders.where(F.col("dt").isin(*days))
+    else:
+        orders = orders_as_placed(order_facts, ["user_id"])
+    orders = orders.where(F.col("user_id").isNotNull())
     counts = orders.groupBy("user_id", "dt").agg(F.count(F.lit(1)).alias("ord_num"))
     return counts.select("user_id", day_key_to_date(F.col("dt")).alias("ord_time"), "ord_num", "dt")
 

@@ -89,3 +89,13 @@ def test_self_join_with_null_key(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, id int")
     assert skew_join(df, df, ["key"]).count() == 5
     assert skew_join(df, df, ["key"], rows_per_task=1).count() == 5
+
+
+def test_period_reduction_equals_full_reduction(spark, odd_root):
+    from daymart.operators.dedup import orders_as_placed, orders_dated_between
+    from daymart.sources.warehouse import read_table
+
+    o = read_table(spark, odd_root, "order_facts")
+    for first, last in [("20231101", "20231101"), ("20231110", "20231130"), ("20231001", "20231203")]:
+        full = orders_as_placed(o).where(F.col("dt").between(first, last))
+        assert sorted(orders_dated_between(o, first, last).collect()) == sorted(full.collect())
