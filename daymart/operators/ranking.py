@@ -6,7 +6,8 @@ a whole table or one very large merchant would then run in a single task. ``rank
 1. range-partitions the rows by (partition keys, ordering) with ``repartitionByRange``; rows
    with equal keys and ordering values always land in the same range, so no group of peers is
    split, and ranges follow each other in window order;
-2. computes the ranking inside each (partition, range) slice with an ordinary window;
+2. computes the ranking inside each (partition, range) slice: positions by sorting each range
+   in place and numbering its rows, peer-based rankings with an ordinary window;
 3. counts rows (and distinct ordering values) per slice - a table of at most
    ``#partitions + #ranges`` rows - and turns them into per-slice offsets with a window;
 4. joins the offsets back on (partition, range). The sliced rows are checkpointed once (the
@@ -72,8 +73,15 @@ def ranked(
     w = Window.partitionBy(_G, _R).orderBy(*order_by)
     need_rn = outputs.row_number or outputs.ntile
     need_rank = outputs.rank or outputs.percent_rank
+    by_position = not (need_rank or outputs.dense_rank or outputs.cume_dist or outputs.prefix_of)
     local = sliced
-    if need_rn:
+    if by_position:
+        # Positions only: sort each range in place and number its rows in order; the id of a
+        # row minus the smallest id of its slice is its position there. No second shuffle.
+        local = local.sortWithinPartitions(*range_order).withColumn(
+            "_mid", F.monotonically_increasing_id()
+        )
+    elif need_rn:
         local = local.withColumn("_lrn", F.row_number().over(w))
     if need_rank:
         local = local.withColumn("_lrk", F.rank().over(w))
@@ -95,6 +103,8 @@ def ranked(
     local = local.checkpoint(eager=True)
 
     slice_aggs = [F.count(F.lit(1)).alias("_n")]
+    if by_position:
+        slice_aggs.append(F.min("_mid").alias("_mid0"))
     if outputs.dense_rank:
         slice_aggs.append(F.max("_ldr").alias("_nd"))
     if outputs.prefix_of:
@@ -108,6 +118,7 @@ def ranked(
         _R,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         F.sum("_n").over(whole).alias("_tot"),
+        *([F.col("_mid0")] if by_position else []),
         *(
             [F.coalesce(F.sum("_nd").over(before), F.lit(0)).alias("_doff")]
             if outputs.dense_rank
@@ -125,6 +136,8 @@ def ranked(
         ),
     )
     joined = local.join(offsets, [_G, _R])
+    if by_position:
+        joined = joined.withColumn("_lrn", F.col("_mid") - F.col("_mid0") + 1)
 
     extra: list[Column] = []
     rn = F.col("_lrn") + F.col("_off") if need_rn else None
