@@ -1,6 +1,6 @@
 """Join strategies.
 
-* ``join_small``   - broadcast the small side only after checking its row count, else a
+* ``join_small``   - broadcast the small side only after measuring its rows and bytes, else a
   shuffle join.
 * ``join_sorted``  - sort-merge join: both sides are shuffled by key and streamed in key order,
   so neither side has to fit in task memory.
@@ -16,10 +16,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daymart.session import shuffle_partitions
 
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and an upper estimate of its bytes, from one pass: text and binary
+    columns by their encoded length, nested columns by their JSON length, other columns at a
+    fixed 16 bytes, plus 16 bytes of overhead per row."""
+    widths = [F.lit(16)]
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            widths.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            widths.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            widths.append(F.lit(16))
+    row_bytes = widths[0]
+    for w in widths[1:]:
+        row_bytes = row_bytes + w
+    got = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes.cast("long")), F.lit(0))).first()
+    return int(got[0]), int(got[1])
 
 
 def join_small(
@@ -28,10 +50,13 @@ def join_small(
     on: Sequence[str],
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
+    max_bytes: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """Join ``big`` to ``small``, copying ``small`` to every task when it has at most
-    ``max_rows`` rows; beyond that the join falls back to a shuffle join."""
-    if small.count() <= max_rows:
+    ``max_rows`` rows and about ``max_bytes`` bytes (measured, not taken from file sizes);
+    beyond either bound the join falls back to a shuffle join."""
+    rows, size = measured_size(small)
+    if rows <= max_rows and size <= max_bytes:
         return big.join(F.broadcast(small), list(on), how)
     return big.join(small, list(on), how)
 

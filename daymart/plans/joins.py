@@ -109,8 +109,8 @@ def run_order_merchant_skew_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_city_broadcast_join(order_facts: DataFrame, city_dim: DataFrame) -> DataFrame:
-    """Orders joined to the city table, which is copied whole to every task after its row count
-    is checked."""
+    """Orders joined to the city table, which is copied whole to every task after its rows and
+    bytes are measured."""
     cities = city_dim.select("city_id", "city_name", "city_tier")
     orders = order_facts.select("order_id", "dt", "city_id", "original_price")
     return join_small(orders, cities, ["city_id"]).select(

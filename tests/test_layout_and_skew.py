@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from daymart.operators.aggregates import totals_with_distinct
-from daymart.operators.joins import hot_keys, skew_join
+from daymart.operators.joins import hot_keys, join_small, measured_size, skew_join
 from daymart.plans import joins, layouts, orders
 from daymart.plans.layouts import file_layout
 from daymart.session import conf_set, fresh_dir
@@ -108,6 +108,25 @@ def test_join_strategies_in_plans(spark, small_root):
     assert "CartesianProduct" not in comma and "Join" in comma
 
 
+def test_broadcast_needs_both_bounds(spark):
+    small = spark.createDataFrame([(1, "ab"), (2, None), (3, "\u00e9\u00e9")], "k int, v string")
+    big = spark.range(200).select((F.col("id") % 4).cast("int").alias("k"))
+    # 16 bytes per row, 16 per int column, plus the UTF-8 bytes of the text: 2 + 0 + 4.
+    assert measured_size(small) == (3, 3 * 32 + 6)
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    with conf_set(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        fits = join_small(big, small, ["k"])
+        too_wide = join_small(big, small, ["k"], max_bytes=50)
+        too_long = join_small(big, small, ["k"], max_rows=2)
+        assert "BroadcastHashJoin" in plan(fits)
+        assert "BroadcastHashJoin" not in plan(too_wide)
+        assert "BroadcastHashJoin" not in plan(too_long)
+        assert fits.count() == too_wide.count() == too_long.count() == 150
+
+
 def test_filters_reach_the_scan(spark, small_root):
     o = read_table(spark, small_root, "order_facts")
     with conf_set(spark, "spark.sql.maxMetadataStringLength", "10000"):
