@@ -71,6 +71,32 @@ def run_organic_entry_counts(spark: SparkSession, root: str) -> DataFrame:
     return organic_entry_counts(read_table(spark, root, "entry_events"))
 
 
+def organic_entry_period_totals(
+    entries: DataFrame,
+    begin: str = "20231101",
+    end: str = "20231107",
+    codes: Sequence[str] = LISTING_CODES,
+) -> DataFrame:
+    """Per merchant: the organic entry counts of the days in [begin, end] summed over the
+    period, labelled with the period. Built on the per-day counts, so a log event counted on
+    two days counts twice, as it does in the daily report."""
+    daily = organic_entry_counts(entries, begin, end, codes)
+    return daily.groupBy("dt_time", "poi_id").agg(
+        F.sum("entries").alias("entries"), F.count(F.lit(1)).alias("days")
+    )
+
+
+ORGANIC_ENTRY_PERIOD_TOTALS_SQL = f"""
+WITH daily AS ({ORGANIC_ENTRY_COUNTS_SQL})
+SELECT dt_time, poi_id, sum(entries) AS entries, count(*) AS days
+FROM daily GROUP BY dt_time, poi_id
+"""
+
+
+def run_organic_entry_period_totals(spark: SparkSession, root: str) -> DataFrame:
+    return organic_entry_period_totals(read_table(spark, root, "entry_events"))
+
+
 def entry_detail_null_or_empty(entries: DataFrame) -> DataFrame:
     """Per day: rows, null details, empty details ('' is not null), blank details and non-null."""
     d = F.col("entry_detail")

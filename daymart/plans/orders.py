@@ -171,6 +171,38 @@ def run_merchant_skew_aggregate(spark: SparkSession, root: str) -> DataFrame:
     return merchant_skew_aggregate(read_table(spark, root, "order_facts"))
 
 
+def merchant_hot_key_report(order_facts: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Per order day: the merchants (a null merchant is one key too) whose raw order rows are
+    more than ``min_share`` of the day's rows, with their rows, the day's rows and the share.
+
+    These are the keys that would overfill one task of a join or grouping on the merchant;
+    the report shows where salting is worth it. Rows are counted per (day, merchant) with a
+    map-side combine, and the day totals come from those counts (one row per day), so no task
+    ever holds one day's rows.
+    """
+    per_key = order_facts.groupBy("dt", "poi_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_day = per_key.groupBy("dt").agg(F.sum("rows").alias("day_rows"))
+    share = F.col("rows") / F.col("day_rows")
+    return (
+        per_key.join(per_day, "dt")
+        .where(share > F.lit(min_share))
+        .select("dt", "poi_id", "rows", "day_rows", share.alias("share"))
+    )
+
+
+MERCHANT_HOT_KEY_REPORT_SQL = """
+WITH per_key AS (SELECT dt, poi_id, count(*) AS rows FROM order_facts GROUP BY dt, poi_id),
+per_day AS (SELECT dt, sum(rows) AS day_rows FROM per_key GROUP BY dt)
+SELECT k.dt, k.poi_id, k.rows, d.day_rows, k.rows / d.day_rows AS share
+FROM per_key k JOIN per_day d ON k.dt = d.dt
+WHERE k.rows / d.day_rows > 0.01
+"""
+
+
+def run_merchant_hot_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return merchant_hot_key_report(read_table(spark, root, "order_facts"))
+
+
 def merchant_high_revenue_days(order_facts: DataFrame, threshold: str = "10000.00") -> DataFrame:
     """Orders per day, city and merchant whose summed price is above ``threshold`` (HAVING)."""
     orders = orders_as_placed(order_facts, ["poi_id", "city_id", "original_price"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from daymart.functions.dates import day_key_to_date
@@ -16,7 +17,6 @@ from daymart.sources.schemas import ENTRY_EVENTS, ORDER_FACTS, USER_DAILY_ORDERS
 from daymart.sources.warehouse import read_table
 
 
-
 def user_daily_mart(order_facts: DataFrame, days: list[str] | None = None) -> DataFrame:
     """Per user and order day: the number of orders (orders dated by their first day, with the
     largest non-null user of that day; orders without a user are left out)."""
@@ -109,9 +109,7 @@ def merge_into_state(spark: SparkSession, state_path: str, incoming: DataFrame)
     write_partitioned(staged, state_path, ["first_dt"])
 
 
-def _state_schema():
-    from pyspark.sql import types as T
-
+def _state_schema() -> T.StructType:
     fields = [f for f in ORDER_FACTS.fields if f.name in STATE_COLUMNS]
     return T.StructType(
         fields + [T.StructField("last_dt", T.StringType()), T.StructField("first_dt", T.StringType())]
@@ -144,6 +142,16 @@ def run_order_latest_state(spark: SparkSession, root: str) -> DataFrame:
     return read_order_state(spark, state)
 
 
+def run_order_state_day_merge(spark: SparkSession, root: str, day: str = "20231115") -> DataFrame:
+    """Daily upkeep: the state is built from the days before ``day``, then only ``day`` is
+    merged into it. The result is the latest state as of ``day``."""
+    order_facts = read_table(spark, root, "order_facts")
+    state = f"{fresh_dir(spark, 'order-state')}/state"
+    merge_into_state(spark, state, order_facts.where(F.col("dt") < day))
+    merge_into_state(spark, state, order_facts.where(F.col("dt") == day))
+    return read_order_state(spark, state)
+
+
 ORDER_LATEST_STATE_SQL = """
 WITH ranked AS (
     SELECT *, row_number() OVER (
@@ -158,6 +166,20 @@ SELECT order_id, poi_id, user_id, city_id, original_price, actual_pay,
 FROM ranked WHERE rn = 1
 """
 
+ORDER_STATE_DAY_MERGE_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY dt DESC, (lower(trim(order_status)) IN ('delivered', 'cancelled')) DESC,
+                 order_status) AS rn,
+        min(dt) OVER (PARTITION BY order_id) AS first_dt
+    FROM order_facts WHERE dt <= '20231115'
+)
+SELECT order_id, poi_id, user_id, city_id, original_price, actual_pay,
+       lower(trim(order_status)) AS order_status, submitted_at, first_dt, dt AS last_dt
+FROM ranked WHERE rn = 1
+"""
+
 
 # --- partition rewrites and scans ----------------------------------------------------------
 

@@ -31,7 +31,7 @@ def _norm(v):
             return "nan"
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
-        return str(v.normalize()) if v == v.to_integral() else str(v.quantize(decimal.Decimal(1)) if False else v.normalize())
+        return str(v.normalize())
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

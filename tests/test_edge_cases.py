@@ -14,6 +14,7 @@ from daymart.plans.orders import (
     city_price_percentile_approx,
     city_price_percentile_exact,
     merchant_high_revenue_days,
+    merchant_hot_key_report,
 )
 from daymart.plans.storage import order_price_band_sinks
 from daymart.plans.users import cumulative_in_period
@@ -99,3 +100,14 @@ def test_period_reduction_equals_full_reduction(spark, odd_root):
     for first, last in [("20231101", "20231101"), ("20231110", "20231130"), ("20231001", "20231203")]:
         full = orders_as_placed(o).where(F.col("dt").between(first, last))
         assert sorted(orders_dated_between(o, first, last).collect()) == sorted(full.collect())
+
+
+def test_hot_keys_are_counted_per_day_and_include_null(spark):
+    rows = [(1, None, 1, "1", "20231101"), (2, None, 1, "1", "20231101"), (3, 7, 1, "1", "20231101")]
+    rows += [(4, 8, 1, "1", "20231101"), (5, 7, 1, "1", "20231102"), (5, 7, 1, "1", "20231102")]
+    got = {
+        (r.dt, r.poi_id): (r.rows, r.day_rows, r.share)
+        for r in merchant_hot_key_report(orders_df(spark, rows), min_share=0.25).collect()
+    }
+    # A share equal to the bound is not over it; row copies count, as they load a task.
+    assert got == {("20231101", None): (2, 4, 0.5), ("20231102", 7): (2, 2, 1.0)}
