@@ -74,15 +74,20 @@ def hot_keys(
 
     Without ``rows_per_task`` the budget is the average rows per shuffle partition, so at most
     that many keys can qualify: the list brought to the driver is bounded by the shuffle width.
+    The rows per key are counted with a map-side combine; when even the largest key is within
+    the budget (the usual case) that one pass is all, else a second pass lists the hot keys.
     """
     spark = df.sparkSession
-    if rows_per_task is None:
-        total = df.count()
-        rows_per_task = max(1, math.ceil(total / max(1, shuffle_partitions(spark))))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()
+    if rows_per_task is None:
+        width = max(1, shuffle_partitions(spark))
+        rows_per_task = max(1, math.ceil((total or 0) / width))
     hot = counts.where(F.col("_rows") > rows_per_task).select(
         *keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts")
     )
+    if largest is None or largest <= rows_per_task:
+        return spark.createDataFrame([], hot.schema)
     return spark.createDataFrame(hot.collect(), hot.schema)
 
 

@@ -1,23 +1,29 @@
 """Window rankings that stay parallel when a window partition is huge.
 
 A Spark window puts every row of one window partition into one task. Rankings over a whole day,
-a whole table or one very large merchant would then run in a single task. ``ranked`` instead:
-
-1. range-partitions the rows by (partition keys, ordering) with ``repartitionByRange``; rows
-   with equal keys and ordering values always land in the same range, so no group of peers is
-   split, and ranges follow each other in window order;
-2. computes the ranking inside each (partition, range) slice: positions by sorting each range
-   in place and numbering its rows, peer-based rankings with an ordinary window;
-3. counts rows (and distinct ordering values) per slice - a table of at most
-   ``#partitions + #ranges`` rows - and turns them into per-slice offsets with a window;
-4. joins the offsets back on (partition, range). The sliced rows are checkpointed once (the
-   range boundaries come from a sample and must not be drawn twice) and are already hash
-   partitioned on exactly the join keys, so only the small offsets table moves; AQE broadcasts
-   it when its measured size allows.
+a whole table or one very large merchant would then run in a single task. ``ranked`` splits
+the groups by size first:
+
+* Groups within one task's row budget (the rows per shuffle partition) - nearly always almost
+  all of them - use an ordinary window: one shuffle on the partition keys, nothing joined back.
+* Hot groups (over the budget; at most one per shuffle partition, so their list is small and
+  is broadcast) are ranked by range splitting:
+
+  1. their rows are range-partitioned by (partition keys, ordering) with
+     ``repartitionByRange``; rows with equal keys and ordering values always land in the same
+     range, so no group of peers is split, and ranges follow each other in window order;
+  2. the ranking is computed inside each (group, range) slice: positions by sorting each range
+     in place and numbering its rows, peer-based rankings with an ordinary window;
+  3. rows (and distinct ordering values) are counted per slice and turned into per-slice
+     offsets with a window; there are at most ``#hot groups + #ranges`` slices, so this table
+     is small by construction and is broadcast back to the slices. The sliced rows are
+     checkpointed once, because the range boundaries come from a sample and must not be drawn
+     twice.
 
 The results equal Spark's ``row_number``, ``rank``, ``dense_rank``, ``ntile``, ``cume_dist``
-and ``percent_rank`` over ``Window.partitionBy(keys).orderBy(order)``. Partition keys are
-compared null-safely (all-null keys form one partition), as in a window.
+and ``percent_rank`` over ``Window.partitionBy(keys).orderBy(order)``, with the same column
+types on both paths. Partition keys are compared null-safely (all-null keys form one
+partition), as in a window.
 """
 
 from __future__ import annotations
@@ -28,6 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daymart.operators.joins import hot_keys
 from daymart.session import ensure_checkpoint_dir, shuffle_partitions
 
 _G = "_rank_group"
@@ -56,13 +63,78 @@ def ranked(
     order_by: Sequence[Column],
     outputs: Outputs,
     num_ranges: int | None = None,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Add ranking columns computed over ``partition_by`` / ``order_by`` without single-task
     partitions. ``order_by`` holds sort orders such as ``F.col('x').desc_nulls_last()``.
 
+    Groups over ``rows_per_task`` rows (default: the average rows per shuffle partition) are
+    range-split over ``num_ranges`` ranges; the others use a plain window. An explicit
+    ``rows_per_task`` admits up to ``rows / rows_per_task`` hot groups.
+
     ``row_number`` and ``ntile`` follow the full ordering; give a unique ordering (a tie-break)
     when the numbering must be deterministic.
     """
+    if not partition_by:
+        return _range_split(df, [], order_by, outputs, num_ranges)
+    hot = hot_keys(df, partition_by, rows_per_task)
+    if hot.isEmpty():
+        return _by_window(df, partition_by, order_by, outputs)
+    keys = F.broadcast(hot.select(*partition_by))
+    on = [df[k].eqNullSafe(keys[k]) for k in partition_by]
+    cold = _by_window(df.join(keys, on, "left_anti"), partition_by, order_by, outputs)
+    split = _range_split(df.join(keys, on, "left_semi"), partition_by, order_by, outputs, num_ranges)
+    return cold.unionByName(split)
+
+
+def _sum_type(df: DataFrame, column: str):
+    """The type SUM gives for ``column``; prefix and group sums have it on both paths."""
+    return df.select(F.sum(F.coalesce(F.col(column), F.lit(0)))).schema[0].dataType
+
+
+def _by_window(
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], outputs: Outputs
+) -> DataFrame:
+    """The rankings with Spark's own window functions: one shuffle on the partition keys."""
+    w = Window.partitionBy(*partition_by).orderBy(*order_by)
+    whole = Window.partitionBy(*partition_by)
+    extra: list[Column] = []
+    if outputs.row_number:
+        extra.append(F.row_number().over(w).cast("long").alias(outputs.row_number))
+    if outputs.rank:
+        extra.append(F.rank().over(w).cast("int").alias(outputs.rank))
+    if outputs.dense_rank:
+        extra.append(F.dense_rank().over(w).cast("int").alias(outputs.dense_rank))
+    if outputs.cume_dist:
+        extra.append(F.cume_dist().over(w).cast("double").alias(outputs.cume_dist))
+    if outputs.percent_rank:
+        extra.append(F.percent_rank().over(w).cast("double").alias(outputs.percent_rank))
+    if outputs.ntile:
+        name, buckets = outputs.ntile
+        extra.append(F.ntile(buckets).over(w).cast("int").alias(name))
+    if outputs.group_rows:
+        extra.append(F.count(F.lit(1)).over(whole).cast("long").alias(outputs.group_rows))
+    if outputs.prefix_of:
+        sum_type = _sum_type(df, outputs.prefix_of)
+        v = F.col(outputs.prefix_of)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        extra += [
+            F.sum(F.coalesce(v, F.lit(0))).over(upto).cast(sum_type).alias("prefix_sum"),
+            F.count(v).over(upto).cast("long").alias("prefix_count"),
+            F.sum(F.coalesce(v, F.lit(0))).over(whole).cast(sum_type).alias("group_sum"),
+            F.count(v).over(whole).cast("long").alias("group_count"),
+        ]
+    return df.select(*[F.col(c) for c in df.columns], *extra)
+
+
+def _range_split(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column],
+    outputs: Outputs,
+    num_ranges: int | None,
+) -> DataFrame:
+    """The rankings of few, large groups by range splitting (see the module text)."""
     spark = df.sparkSession
     n = num_ranges or shuffle_partitions(spark)
     data_cols = df.columns
@@ -135,7 +207,8 @@ def ranked(
             else []
         ),
     )
-    joined = local.join(offsets, [_G, _R])
+    # At most (#groups + #ranges) rows: few groups reach this path.
+    joined = local.join(F.broadcast(offsets), [_G, _R])
     if by_position:
         joined = joined.withColumn("_lrn", F.col("_mid") - F.col("_mid0") + 1)
 
@@ -167,11 +240,12 @@ def ranked(
     if outputs.group_rows:
         extra.append(tot.cast("long").alias(outputs.group_rows))
     if outputs.prefix_of:
+        sum_type = _sum_type(df, outputs.prefix_of)
         extra += [
-            (F.col("_lps") + F.col("_soff")).alias("prefix_sum"),
-            (F.col("_lpc") + F.col("_coff")).alias("prefix_count"),
-            F.col("_gs").alias("group_sum"),
-            F.col("_gc").alias("group_count"),
+            (F.col("_lps") + F.col("_soff")).cast(sum_type).alias("prefix_sum"),
+            (F.col("_lpc") + F.col("_coff")).cast("long").alias("prefix_count"),
+            F.col("_gs").cast(sum_type).alias("group_sum"),
+            F.col("_gc").cast("long").alias("group_count"),
         ]
     return joined.select(*[F.col(c) for c in data_cols], *extra)
 

@@ -60,6 +60,31 @@ def test_ranked_equals_window(spark, skewed, ranges):
     assert _collect(got, cols) == _collect(expected, cols)
 
 
+@pytest.mark.parametrize("budget", [1, 400, 10**9])
+def test_hot_and_plain_paths_agree(spark, skewed, budget):
+    # Budget 1 sends every group through range splitting, 10**9 none, 400 only group 1.
+    order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
+    w = Window.partitionBy("g").orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = F.coalesce(F.col("w"), F.lit(0))
+    expected = skewed.select(
+        "id",
+        F.row_number().over(w).alias("rn"),
+        F.ntile(5).over(w).alias("nt"),
+        F.cume_dist().over(w).alias("cd"),
+        F.sum(v).over(upto).alias("prefix_sum"),
+        F.sum(v).over(Window.partitionBy("g")).alias("group_sum"),
+    )
+    outputs = Outputs(row_number="rn", ntile=("nt", 5), cume_dist="cd", prefix_of="w")
+    got = ranked(skewed, ["g"], order, outputs, 4, rows_per_task=budget)
+    cols = ["id", "rn", "nt", "cd", "prefix_sum", "group_sum"]
+    assert _collect(got, cols) == _collect(expected, cols)
+    types = dict(got.dtypes)
+    assert (types["rn"], types["nt"], types["cd"], types["prefix_sum"]) == (
+        "bigint", "int", "double", "bigint"
+    )
+
+
 def test_ranked_without_partition(spark, skewed):
     order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
     expected = skewed.select("id", F.row_number().over(Window.orderBy(*order)).alias("pos"))
