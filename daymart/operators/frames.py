@@ -3,10 +3,11 @@
 * ``day_range_sums``: RANGE frames over a date column. Values are first summed per (key, day),
   so a key contributes at most one row per calendar day to the window; the frame is evaluated
   over those daily totals and joined back to every row on (key, day).
-* ``row_frame_sums``: ROWS frames by position. Positions and prefix sums come from
-  ``ranking.ranked`` (range-split, no single-task partitions); a frame [i + a, i + b] is then
-  prefix(i + b) - prefix(i + a - 1), where the two prefixes are looked up with equi-joins on
-  (key, position) - spread over all tasks even for one huge key.
+* ``row_frame_sums``: ROWS frames by position. Partitions within a task's row budget use one
+  plain window holding every frame (one shuffle). Hot partitions (at most one per shuffle
+  partition) take positions and prefix sums from range-split ranking; a frame [i + a, i + b]
+  is then prefix(i + b) - prefix(i + a - 1), where the two prefixes are looked up with
+  equi-joins on (key, position) - spread over all tasks even for one huge key.
 
 Sums skip nulls and are null when the frame holds no non-null value, as SQL's SUM does.
 """
@@ -18,7 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymart.operators.ranking import Outputs, ranked
+from daymart.operators.joins import hot_keys
+from daymart.operators.ranking import Outputs, range_split_ranked
 
 UNBOUNDED = None
 
@@ -57,11 +59,56 @@ def row_frame_sums(
     order_by: Sequence[Column],
     value: str,
     frames: Mapping[str, tuple[int | None, int | None]],
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Add one column per frame: sum of ``value`` over rows ``start``..``end`` positions from
-    this one (``None``: unbounded) in ``order_by`` order within ``partition_by``."""
-    base = ranked(
-        df, partition_by, order_by, Outputs(row_number="_pos", group_rows="_n", prefix_of=value)
+    this one (``None``: unbounded) in ``order_by`` order within ``partition_by``.
+
+    Partitions over ``rows_per_task`` rows (default: the average rows per shuffle partition)
+    are hot and use prefix sums; the others use a plain window."""
+    if not partition_by:
+        return _frames_by_prefix(df, partition_by, order_by, value, frames)
+    hot = hot_keys(df, partition_by, rows_per_task)
+    if hot.isEmpty():
+        return _frames_by_window(df, partition_by, order_by, value, frames)
+    keys = F.broadcast(hot.select(*partition_by))
+    on = [df[k].eqNullSafe(keys[k]) for k in partition_by]
+    cold = _frames_by_window(df.join(keys, on, "left_anti"), partition_by, order_by, value, frames)
+    split = _frames_by_prefix(df.join(keys, on, "left_semi"), partition_by, order_by, value, frames)
+    return cold.unionByName(split)
+
+
+def _frames_by_window(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column],
+    value: str,
+    frames: Mapping[str, tuple[int | None, int | None]],
+) -> DataFrame:
+    w = Window.partitionBy(*partition_by).orderBy(*order_by)
+    sums = []
+    for name, (start, end) in frames.items():
+        frame = w.rowsBetween(
+            Window.unboundedPreceding if start is None else start,
+            Window.unboundedFollowing if end is None else end,
+        )
+        sums.append(F.sum(value).over(frame).cast("long").alias(name))
+    return df.select(*[F.col(c) for c in df.columns], *sums)
+
+
+def _frames_by_prefix(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column],
+    value: str,
+    frames: Mapping[str, tuple[int | None, int | None]],
+) -> DataFrame:
+    base = range_split_ranked(
+        df,
+        partition_by,
+        order_by,
+        Outputs(row_number="_pos", group_rows="_n", prefix_of=value),
+        None,
     ).withColumn("_grp", F.struct(*[F.col(k) for k in partition_by]))
     v = F.coalesce(F.col(value), F.lit(0))
     vc = F.col(value).isNotNull().cast("long")

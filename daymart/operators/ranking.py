@@ -76,14 +76,14 @@ def ranked(
     when the numbering must be deterministic.
     """
     if not partition_by:
-        return _range_split(df, [], order_by, outputs, num_ranges)
+        return range_split_ranked(df, [], order_by, outputs, num_ranges)
     hot = hot_keys(df, partition_by, rows_per_task)
     if hot.isEmpty():
         return _by_window(df, partition_by, order_by, outputs)
     keys = F.broadcast(hot.select(*partition_by))
     on = [df[k].eqNullSafe(keys[k]) for k in partition_by]
     cold = _by_window(df.join(keys, on, "left_anti"), partition_by, order_by, outputs)
-    split = _range_split(df.join(keys, on, "left_semi"), partition_by, order_by, outputs, num_ranges)
+    split = range_split_ranked(df.join(keys, on, "left_semi"), partition_by, order_by, outputs, num_ranges)
     return cold.unionByName(split)
 
 
@@ -127,14 +127,15 @@ def _by_window(
     return df.select(*[F.col(c) for c in df.columns], *extra)
 
 
-def _range_split(
+def range_split_ranked(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[Column],
     outputs: Outputs,
     num_ranges: int | None,
 ) -> DataFrame:
-    """The rankings of few, large groups by range splitting (see the module text)."""
+    """The rankings of few, large groups by range splitting (see the module text). Every
+    group of ``df`` is split, so the caller keeps ``df`` to the hot groups."""
     spark = df.sparkSession
     n = num_ranges or shuffle_partitions(spark)
     data_cols = df.columns

@@ -99,10 +99,12 @@ def test_ranked_spreads_a_hot_group_over_ranges(spark, skewed):
     assert per_range.count() > 1
 
 
+@pytest.mark.parametrize("budget", [None, 1, 10**9])
 @pytest.mark.parametrize(
     "frame", [(-5, 5), (-3, 0), (-3, 1), (None, 0), (0, None), (2, 4), (-4, -2)]
 )
-def test_row_frames_equal_window(spark, skewed, frame):
+def test_row_frames_equal_window(spark, skewed, frame, budget):
+    # The default budget splits only group 1, budget 1 every group, 10**9 none.
     order = [F.col("w").asc(), F.col("v").asc_nulls_first(), F.col("id").asc()]
     start, end = frame
     w = Window.partitionBy("g").orderBy(*order).rowsBetween(
@@ -110,7 +112,7 @@ def test_row_frames_equal_window(spark, skewed, frame):
         Window.unboundedFollowing if end is None else end,
     )
     expected = skewed.select("id", F.sum("v").over(w).alias("s"))
-    got = row_frame_sums(skewed, ["g"], order, "v", {"s": frame})
+    got = row_frame_sums(skewed, ["g"], order, "v", {"s": frame}, rows_per_task=budget)
     assert _collect(got, ["id", "s"]) == _collect(expected, ["id", "s"])
 
 
