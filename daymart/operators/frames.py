@@ -73,8 +73,10 @@ def row_frame_sums(
         return _frames_by_window(df, partition_by, order_by, value, frames)
     keys = F.broadcast(hot.select(*partition_by))
     on = [df[k].eqNullSafe(keys[k]) for k in partition_by]
-    cold = _frames_by_window(df.join(keys, on, "left_anti"), partition_by, order_by, value, frames)
-    split = _frames_by_prefix(df.join(keys, on, "left_semi"), partition_by, order_by, value, frames)
+    cold_rows = df.join(keys, on, "left_anti")
+    hot_rows = df.join(keys, on, "left_semi")
+    cold = _frames_by_window(cold_rows, partition_by, order_by, value, frames)
+    split = _frames_by_prefix(hot_rows, partition_by, order_by, value, frames)
     return cold.unionByName(split)
 
 

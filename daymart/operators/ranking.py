@@ -82,8 +82,10 @@ def ranked(
         return _by_window(df, partition_by, order_by, outputs)
     keys = F.broadcast(hot.select(*partition_by))
     on = [df[k].eqNullSafe(keys[k]) for k in partition_by]
-    cold = _by_window(df.join(keys, on, "left_anti"), partition_by, order_by, outputs)
-    split = range_split_ranked(df.join(keys, on, "left_semi"), partition_by, order_by, outputs, num_ranges)
+    cold_rows = df.join(keys, on, "left_anti")
+    hot_rows = df.join(keys, on, "left_semi")
+    cold = _by_window(cold_rows, partition_by, order_by, outputs)
+    split = range_split_ranked(hot_rows, partition_by, order_by, outputs, num_ranges)
     return cold.unionByName(split)
 
 

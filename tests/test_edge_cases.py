@@ -103,8 +103,9 @@ def test_period_reduction_equals_full_reduction(spark, odd_root):
 
 
 def test_hot_keys_are_counted_per_day_and_include_null(spark):
-    rows = [(1, None, 1, "1", "20231101"), (2, None, 1, "1", "20231101"), (3, 7, 1, "1", "20231101")]
-    rows += [(4, 8, 1, "1", "20231101"), (5, 7, 1, "1", "20231102"), (5, 7, 1, "1", "20231102")]
+    rows = [(1, None, 1, "1", "20231101"), (2, None, 1, "1", "20231101")]
+    rows += [(3, 7, 1, "1", "20231101"), (4, 8, 1, "1", "20231101")]
+    rows += [(5, 7, 1, "1", "20231102"), (5, 7, 1, "1", "20231102")]
     got = {
         (r.dt, r.poi_id): (r.rows, r.day_rows, r.share)
         for r in merchant_hot_key_report(orders_df(spark, rows), min_share=0.25).collect()
