@@ -182,7 +182,7 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
     pairs = written(candidates(sketched), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = docs.select(text_key().alias("key"), "text").groupBy("key").agg(F.first("text").alias("text"))
-    texts = written(texts.join(wanted, "key", "left_semi"), "candidate-texts")
+    texts = written(texts.join(wanted.hint("merge"), "key", "left_semi"), "candidate-texts")
     side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"text_{name}"))
     links = confirm(pairs.join(side("a"), "a").join(side("b"), "b"))
     found = components(links)

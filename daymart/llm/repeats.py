@@ -96,12 +96,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     shared = found.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high"))
     shared = shared.where("low < high").select("anchor")
     seeds = found.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("seeds"))
-    texts = rows.groupBy("key").agg(F.min("id").alias("id"), F.first("text").alias("text"))
-    windows = written(extend(texts.join(seeds, "key")), "windows")
+    firsts = rows.groupBy("key").agg(F.min("id").alias("first_id"))
+    # Hints keep the texts from being sorted: the other side of these joins is far smaller.
+    chosen = firsts.join(seeds, "key").hint("shuffle_hash")
+    windows = written(extend(rows.join(chosen, "key").where("id = first_id")), "windows")
     first = windows.groupBy("window").agg(F.min("id").alias("first"))
     again = windows.join(first, "window").where("id > first")
     starts = again.groupBy("key").agg(F.collect_list("start").alias("starts"))
-    firsts = rows.groupBy("key").agg(F.min("id").alias("first_id"))
     return firsts.join(starts, "key", "left")
 
 
@@ -135,7 +136,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", text_key().alias("own_key"))
     found = repeated_windows(docs)
-    joined = rows.join(found, rows["own_key"] == found["key"], "left")
+    joined = rows.join(found.hint("shuffle_hash"), rows["own_key"] == found["key"], "left")
     id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     joined = joined.select("row", "doc_id", "text", "starts", (id_ > F.col("first_id")).alias("is_copy"))
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from daymart import session
 
-SLICE_BYTES = 16 << 20
+#: Small enough for the arrays made from a slice to stay in a processor's cache.
+SLICE_BYTES = 2 << 20
 FACTOR = 0x9E3779B97F4A7C15
 WORD_MASK = (1 << 64) - 1
 
