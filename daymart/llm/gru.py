@@ -69,13 +69,15 @@ def step_back(net: Network, cache: tuple, slope: np.ndarray) -> tuple[np.ndarray
 
 
 def _softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of each target, and the probabilities."""
-    logits -= logits.max(1, keepdims=True)
+    """Log probability of each target, and the probabilities.
+
+    States lie between -1 and 1, so logits stay far below where exp overflows.
+    """
     chosen = logits[np.arange(len(target)), target]
     np.exp(logits, out=logits)
-    total = logits.sum(1, keepdims=True)
-    logits /= total
-    return chosen - np.log(total[:, 0]), logits
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    logits /= total[:, None]
+    return chosen - np.log(total), logits
 
 
 def outputs(

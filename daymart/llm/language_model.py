@@ -7,7 +7,6 @@ its count. Counts of rare words are looked up by a join, so the vocabulary may o
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,7 @@ from daymart.llm import gru
 from daymart.llm.languages import in_fold
 from daymart.llm.texts import read_documents, signed, slices, split_words, word_hashes, written
 
-WORD_CLASSES = 32
+WORD_CLASSES = 16
 CLASS_WORDS = 64
 #: Classes of the words that the network does not tell apart.
 ENDING_CLASSES = 32
@@ -35,14 +34,18 @@ WARM_UP_DOCUMENTS = 4000
 LANE_TOKENS = 512
 LANES = 1024
 SMOOTHING = 0.1
-SLICE_BYTES = 64 << 20
+SLICE_BYTES = 16 << 20
 END_KEY = np.uint64(xxhash.xxh3_64_intdigest(b""))
 
 
 def endings(words: pa.Array) -> np.ndarray:
     """The ending class of each word."""
-    values = words.cast(pa.binary()).to_pylist()
-    return np.fromiter((zlib.crc32(word[-2:]) % ENDING_CLASSES for word in values), np.int64, len(values))
+    if not len(words):
+        return np.empty(0, np.int64)
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset :][: len(words) + 1]
+    data = np.frombuffer(words.buffers()[2], np.uint8).astype(np.int64)
+    last, before = data[offsets[1:] - 1], data[np.maximum(offsets[1:] - 2, offsets[:-1])]
+    return (31 * before + last) % ENDING_CLASSES
 
 
 def count_words(docs: DataFrame) -> DataFrame:
