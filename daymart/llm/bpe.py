@@ -14,7 +14,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from daymart.llm.texts import read_documents, slices
+from daymart.llm.texts import read_documents, short_batches, slices
 
 #: How the vocabulary's authors split a text before merging bytes; merges never cross a match.
 SPLIT_PATTERN = (
@@ -79,6 +79,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     One row per input row, in the input's order. A null or empty text has no tokens. A null
     ``doc_id`` stays null, and repeated rows are each encoded. Other columns are left out.
     """
+    short_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

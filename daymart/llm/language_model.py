@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daymart.llm import gru
 from daymart.llm.languages import in_fold
-from daymart.llm.texts import read_documents, signed, slices, split_words, word_hashes, written
+from daymart.llm.texts import read_documents, signed, short_batches, slices, split_words, word_hashes, written
 
 WORD_CLASSES = 16
 CLASS_WORDS = 64
@@ -51,6 +51,7 @@ def endings(words: pa.Array) -> np.ndarray:
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (its hash), ``ending`` and ``n`` for each distinct token, ends of texts included."""
 
+    short_batches(docs)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=SLICE_BYTES):
             words = split_words(batch.column("text"), lower=True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.llm.sampling import labelled_sample
-from daymart.llm.texts import mixed, read_documents, slices
+from daymart.llm.texts import mixed, read_documents, short_batches, slices
 
 UNDETERMINED = "und"
 #: Most entries of the log-probability matrix (languages x buckets), 4 bytes each.
@@ -65,6 +65,7 @@ def fit(labelled: DataFrame, per_language: int = 5000, smoothing: float = 0.1) -
     ``per_language`` bounds the sample: about so many documents of each language, or all of them.
     Rows without text or language are not learned from.
     """
+    short_batches(labelled)
     sample = labelled_sample(
         labelled.where("text is not null").select("doc_id", "text", "lang"), "lang", "doc_id", per_language
     )

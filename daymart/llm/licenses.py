@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymart.llm.texts import Words, read_documents, slices, split_words
+from daymart.llm.texts import Words, read_documents, short_batches, slices, split_words
 
 #: Phrases that carry a label wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -78,6 +78,7 @@ def places(numbers: np.ndarray, owner: np.ndarray, phrase: list[int]) -> np.ndar
 def rarity(docs: DataFrame) -> dict[str, float]:
     """Inverse document frequency of every license word over all texts."""
 
+    short_batches(docs)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, documents = np.zeros(len(VOCABULARY), np.int64), 0
         for batch in slices(batches):

@@ -23,6 +23,7 @@ from daymart.llm.texts import (
     mixed,
     read_documents,
     signed,
+    short_batches,
     slices,
     split_words,
     starts_inside,
@@ -86,6 +87,7 @@ def order_sketches(values: np.ndarray, owner: np.ndarray, n_texts: int) -> np.nd
 def sketch(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_runs`` and ``sketches`` of every document."""
 
+    short_batches(docs)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values, owner = word_runs(split_words(batch.column("text")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daymart.llm import trees
 from daymart.llm.sampling import labelled_sample
-from daymart.llm.texts import mixed, read_documents, slices, split_words, starts_inside, window_hashes
+from daymart.llm.texts import mixed, read_documents, short_batches, slices, split_words, starts_inside, window_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
@@ -74,6 +74,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 10_000) -> trees.Tr
     ``per_label`` bounds the sample: about so many documents of each label, or all of them.
     Documents without a label are not learned from; without any, every document counts as good.
     """
+    short_batches(docs)
     chosen = labelled_sample(labels.select("doc_id", "quality"), "quality", "doc_id", per_label)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

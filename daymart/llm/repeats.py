@@ -21,6 +21,7 @@ from daymart.llm.texts import (
     Words,
     read_documents,
     signed,
+    short_batches,
     slices,
     split_words,
     starts_inside,
@@ -49,6 +50,7 @@ def window_anchors(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def anchors(docs: DataFrame) -> DataFrame:
     """The anchors of every text: ``anchor``, ``key``."""
 
+    short_batches(docs)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column("text"))

@@ -20,6 +20,7 @@ from daymart import session
 
 #: Small enough for the arrays made from a slice to stay in a processor's cache.
 SLICE_BYTES = 2 << 20
+BATCH_ROWS = 1000
 FACTOR = 0x9E3779B97F4A7C15
 WORD_MASK = (1 << 64) - 1
 
@@ -41,6 +42,15 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def short_batches(table: DataFrame) -> None:
+    """Let Spark hand few rows at a time to Python from now on in this session.
+
+    Spark's default of 10,000 rows suits short rows; as many documents fill hundreds of MB, on both
+    sides of the exchange. ``slices`` puts short texts together again.
+    """
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def text_key() -> "F.Column":
     """A 64-bit fingerprint of a text; equal texts share it. A null text counts as empty."""
     return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
@@ -49,14 +59,20 @@ def text_key() -> "F.Column":
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each part holds about ``limit`` bytes of text, or one row."""
-    for batch in batches:
+    """Deal rows out anew, so that each batch holds about ``limit`` bytes of text, or one row."""
+    waiting, held = [], 0
+    for batch in filter(len, batches):
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(sizes)]
         for start, end in zip(cuts, cuts[1:]):
-            if end > start:
-                yield batch.slice(start, end - start)
+            waiting.append(batch.slice(start, end - start))
+            held += int(sizes[start:end].sum())
+            if held >= limit:
+                yield pa.concat_batches(waiting)
+                waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 @dataclass

@@ -17,7 +17,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from daymart.llm.texts import read_documents, slices, split_words
+from daymart.llm.texts import read_documents, short_batches, slices, split_words
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Stands before every word, as the vocabulary's pieces have it.
@@ -80,6 +80,7 @@ def count(docs: DataFrame, model: bytes) -> DataFrame:
     Words are split at white space and may not share a token. A null or empty text has no tokens.
     One row per input row; other columns are left out.
     """
+    short_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
