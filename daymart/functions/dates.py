@@ -59,3 +59,10 @@ def instant_to_utc_text(ts: Column, pattern: str) -> Column:
 def utc_text_to_instant(text: Column, pattern: str) -> Column:
     """Parse UTC wall-clock text into a timestamp instant; null when it does not parse."""
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+
+
+def day_keys(first: str, last: str) -> list[str]:
+    """All day keys from ``first`` to ``last``, both included."""
+    begin, end = (_dt.datetime.strptime(key, "%Y%m%d") for key in (first, last))
+    days = (end - begin).days
+    return [(begin + _dt.timedelta(days=i)).strftime("%Y%m%d") for i in range(days + 1)]

@@ -3,8 +3,9 @@
 Path values are read as text: a JSON string gives its unescaped content, a number or boolean its
 JSON spelling, an object or array its compact JSON with members in document order. JSON null,
 a missing path, null input and malformed JSON give null. ``get_json_object`` already behaves so
-(it fails the whole document when the text is truncated); variant parsing is used only where the
-type of a value matters, because variants keep object members sorted rather than in order.
+for truncated text, but reads on when something follows a complete value or when quotes are single,
+so texts are checked first. Values are not taken from parsed variants, which keep object members
+sorted rather than in order.
 """
 
 from __future__ import annotations
@@ -13,9 +14,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_json(doc: Column) -> Column:
+    """Whether ``doc`` is one JSON value with nothing after it."""
+    single = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    return single & F.try_parse_json(doc).isNotNull()
+
+
 def json_text(doc: Column, path: str) -> Column:
     """Value at ``path`` of the JSON text ``doc``, as text."""
-    return F.get_json_object(doc, path)
+    return F.when(is_json(doc), F.get_json_object(doc, path))
 
 
 def json_is_container(doc: Column, path: str) -> Column:
@@ -42,4 +49,4 @@ def nested_json_text(doc: Column, outer: str, inner: str) -> Column:
     outer value is an object and when it is that object encoded as a JSON string. A single merged
     path would miss the second form.
     """
-    return F.get_json_object(F.get_json_object(doc, outer), inner)
+    return json_text(json_text(doc, outer), inner)

@@ -22,9 +22,14 @@ from pyspark.sql.utils import AnalysisException
 
 from daymart.plans.entries import organic_entry_counts
 from daymart.plans.joins import city_daily_order_report
+from daymart.plans.merchants import merchant_first_signing
 from daymart.plans.orders import merchant_order_totals
 from daymart.plans.payments import payment_method_daily_summary
-from daymart.plans.tables import merge_into_state, write_user_daily_mart
+from daymart.plans.tables import (
+    merge_into_state,
+    read_user_daily_mart,
+    write_user_daily_mart,
+)
 from daymart.session import fresh_dir
 from daymart.sources.partitioned import write_partitioned
 from daymart.sources.warehouse import read_table
@@ -37,6 +42,8 @@ STEPS = (
     "city_daily_orders",
     "organic_entries",
     "payment_summary",
+    "first_signings",
+    "order_count_check",
 )
 
 
@@ -51,9 +58,27 @@ def _done(spark: SparkSession, base: str, day: str, step: str) -> int | None:
         return None
 
 
-def _write_report(df: DataFrame, path: str) -> int:
-    write_partitioned(df, path)
-    return df.sparkSession.read.parquet(path).count()
+def _write_report(df: DataFrame, path: str, day: str) -> int:
+    write_partitioned(df, path, rebuilt=[day])
+    return df.sparkSession.read.schema(df.schema).parquet(path).where(F.col("dt") == day).count()
+
+
+def backfill(spark: SparkSession, root: str, base: str, day: str) -> None:
+    """Load all orders received before ``day`` and their latest state in one go.
+
+    The daily run needs them: an order sent again on ``day`` is not a new one."""
+    earlier = read_table(spark, root, "order_facts").where(F.col("dt") < day)
+    write_partitioned(earlier, f"{base}/orders")
+    merge_into_state(spark, f"{base}/order_state", earlier)
+
+
+def order_count_check(mart: DataFrame, upstream: DataFrame) -> DataFrame:
+    """Per day, orders in the mart built here beside those that the upstream mart reports."""
+    sides = [
+        side.groupBy("dt").agg(F.sum("ord_num").alias(name))
+        for side, name in ((mart, "orders"), (upstream.distinct(), "upstream_orders"))
+    ]
+    return sides[0].join(sides[1], "dt", "full")
 
 
 def daily_batch(
@@ -88,7 +113,7 @@ def daily_batch(
         return spark.read.parquet(f"{base}/user_daily").where(F.col("dt") == day).count()
 
     def report(name: str, build: Callable[[], DataFrame]) -> Callable[[], int]:
-        return lambda: _write_report(build(), f"{base}/reports/{name}")
+        return lambda: _write_report(build(), f"{base}/reports/{name}", day)
 
     steps: dict[str, Callable[[], int]] = {
         "load_orders": load_orders,
@@ -114,6 +139,19 @@ def daily_batch(
                 read_table(spark, root, "pay_risk_events").where(F.col("dt") == day)
             ),
         ),
+        "first_signings": report(
+            "first_signings",
+            lambda: merchant_first_signing(
+                read_table(spark, root, "poi_daily").where(F.col("dt") == day)
+            ),
+        ),
+        "order_count_check": report(
+            "order_count_check",
+            lambda: order_count_check(
+                read_user_daily_mart(spark, f"{base}/user_daily").where(F.col("dt") == day),
+                read_table(spark, root, "user_daily_orders").where(F.col("dt") == day),
+            ),
+        ),
     }
     results = []
     for step in STEPS:
@@ -132,14 +170,10 @@ def daily_batch(
 
 
 def run_daily_batch(spark: SparkSession, root: str, day: str = "20231101") -> DataFrame:
-    """Run the day before ``day``, then ``day`` with a failure after its third step, then
-    ``day`` again, which resumes; returns the steps of the last run."""
+    """Backfill the days before ``day``, run ``day`` with a failure after its third step, then run
+    it again, which resumes; returns the steps of the last run."""
     base = fresh_dir(spark, "daily-batch")
-    previous = (
-        read_table(spark, root, "order_facts").where(F.col("dt") < day).agg(F.max("dt")).first()[0]
-    )
-    if previous is not None:
-        daily_batch(spark, root, base, previous)
+    backfill(spark, root, base, day)
     try:
         daily_batch(spark, root, base, day, fail_after=STEPS[2])
     except RuntimeError:

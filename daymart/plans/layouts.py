@@ -50,18 +50,17 @@ def run_orders_sorted_within_partitions(spark: SparkSession, root: str) -> DataF
 
 def run_orders_distributed_by_merchant(spark: SparkSession, root: str) -> DataFrame:
     orders = read_table(spark, root, "order_facts")
-    return _write_and_read(spark, distribute_by(orders, ["poi_id"]), "orders-distribute-by")
+    return distribute_by(orders, ["poi_id"])
 
 
 def run_orders_distributed_sorted(spark: SparkSession, root: str) -> DataFrame:
     orders = read_table(spark, root, "order_facts")
-    laid = distribute_sort_by(orders, ["poi_id"], ["submitted_at"])
-    return _write_and_read(spark, laid, "orders-distribute-sort-by")
+    return distribute_sort_by(orders, ["poi_id"], ["submitted_at"])
 
 
 def run_orders_clustered(spark: SparkSession, root: str) -> DataFrame:
     orders = read_table(spark, root, "order_facts")
-    return _write_and_read(spark, cluster_by(orders, ["poi_id"]), "orders-cluster-by")
+    return cluster_by(orders, ["poi_id"])
 
 
 ORDERS_SORTED_WITHIN_PARTITIONS_SQL = "SELECT * FROM order_facts"

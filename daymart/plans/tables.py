@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from daymart.functions.dates import day_key_to_date
+from daymart.functions.dates import day_key_to_date, day_keys
 from daymart.operators.dedup import orders_as_placed, orders_dated_between
 from daymart.plans import sql
 from daymart.session import fresh_dir
-from daymart.sources.partitioned import write_partitioned
+from daymart.sources.partitioned import is_missing, write_partitioned
 from daymart.sources.schemas import ENTRY_EVENTS, ORDER_FACTS, USER_DAILY_ORDERS
 from daymart.sources.warehouse import read_table
 
@@ -34,7 +34,7 @@ def write_user_daily_mart(order_facts: DataFrame, path: str, days: list[str] | N
     """Build the mart (all days, or only ``days``) into the dt-partitioned table at ``path``,
     replacing only the partitions that are rebuilt."""
     mart = user_daily_mart(order_facts, days)
-    write_partitioned(mart, path)
+    write_partitioned(mart, path, rebuilt=days or ())
 
 
 def read_user_daily_mart(spark: SparkSession, path: str) -> DataFrame:
@@ -91,7 +91,9 @@ def merge_into_state(spark: SparkSession, state_path: str, incoming: DataFrame)
     state_schema = _state_schema()
     try:
         existing = spark.read.schema(state_schema).parquet(state_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         # No state yet: every incoming order is new, so the reduced rows are the state.
         write_partitioned(_pick_latest(_as_candidates(incoming)), state_path, ["first_dt"])
         return
@@ -106,7 +108,7 @@ def merge_into_state(spark: SparkSession, state_path: str, incoming: DataFrame)
     staging = fresh_dir(spark, "order-state-staging")
     merged.write.parquet(staging)
     staged = spark.read.schema(state_schema).parquet(staging)
-    write_partitioned(staged, state_path, ["first_dt"])
+    write_partitioned(staged, state_path, ["first_dt"], rebuilt=parts)
 
 
 def _state_schema() -> T.StructType:
@@ -193,7 +195,9 @@ def rewrite_summary_days(order_facts: DataFrame, path: str, first: str, last: st
     """Recompute days ``first``..``last`` of the summary at ``path`` with distinct order counts
     and overwrite exactly those partitions (dynamic partition overwrite)."""
     days = order_facts.where(F.col("dt").between(first, last))
-    write_partitioned(merchant_order_summary(days, distinct_orders=True), path)
+    write_partitioned(
+        merchant_order_summary(days, distinct_orders=True), path, rebuilt=day_keys(first, last)
+    )
 
 
 def run_daily_summary_partition_rewrite(spark: SparkSession, root: str) -> DataFrame:
