@@ -179,9 +179,20 @@ def train_network(docs: DataFrame, known: Vocabulary) -> gru.Network:
     net = gru.new_network(START + 1, HIDDEN, WORD_CLASSES + ENDING_CLASSES, WORD_CLASSES, CLASS_WORDS)
     sums = np.zeros(len(net.packed()), np.float32)
     share = float(WARM_UP_DOCUMENTS << 30) / max(1, docs.count())
-    warm = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share).select("doc_id", "text").toArrow()
-    for batch in slices(warm.sort_by("doc_id").to_batches()):
-        gru.train(net, sums, list(lanes(tokenize(batch.column("text"), known))))
+    few = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share).select("doc_id", "text")
+    spread = docs.sparkSession.sparkContext.broadcast((known, net, sums))
+
+    def warm_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, first, sums = spread.value
+        mine, sums = first.unpacked(first.packed().copy()), sums.copy()
+        for batch in slices(batches):
+            gru.train(mine, sums, lanes(tokenize(batch.column("text"), known)))
+        yield pa.record_batch([[mine.packed().tobytes()], [sums.tobytes()]], ["weights", "sums"])
+
+    warm = few.repartition(1).sortWithinPartitions("doc_id", "text").select("text")
+    for row in warm.mapInArrow(warm_up, "weights binary, sums binary").collect():
+        net = net.unpacked(np.frombuffer(row["weights"], np.float32))
+        sums = np.frombuffer(row["sums"], np.float32)
     shared = docs.sparkSession.sparkContext.broadcast((known, net, sums))
     schema = "part long, tokens double, weights binary"
 
