@@ -20,6 +20,8 @@ UNDETERMINED = "und"
 MATRIX_SIZE = 1 << 22
 MOST_BUCKETS = 1 << 16
 GRAM_SIZES = (1, 2, 3)
+#: Every character takes part in several n-grams, so slices are shorter than for words.
+SLICE_BYTES = 1 << 18
 
 
 @dataclass
@@ -76,7 +78,7 @@ def fit(labelled: DataFrame, per_language: int = 5000, smoothing: float = 0.1) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(languages) * buckets, np.int64)
-        for batch in slices(batches, limit=1 << 20):
+        for batch in slices(batches, limit=SLICE_BYTES):
             labels = np.array([number[x] for x in batch.column("lang").to_pylist()], np.int64)
             for owner, bucket in grams(batch.column("text").to_pylist(), buckets):
                 totals += np.bincount(labels[owner] * buckets + bucket, minlength=len(totals))
@@ -109,7 +111,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         width = max(1, len(known.languages))
-        for batch in slices(batches, limit=max(1 << 16, min(1 << 20, (16 << 20) // width))):
+        for batch in slices(batches, limit=max(1 << 16, min(SLICE_BYTES, (16 << 20) // width))):
             n = len(batch)
             sums, seen = np.tile(known.log_priors, (n, 1)), np.zeros(n, np.int64)
             for owner, bucket in grams(batch.column("text").to_pylist(), len(known.log_probs) or 1):
