@@ -106,16 +106,13 @@ def sketch(docs: DataFrame) -> DataFrame:
     )
 
 
-def candidates(sketched: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different texts that share a sketch and may be similar by their lengths.
+def shared_buckets(sketched: DataFrame) -> DataFrame:
+    """``text_key, bucket, low, high``: the buckets that hold several texts, with their end keys.
 
-    Texts of one sketch and length class form a bucket. Each is paired with the smallest and the
-    largest key in it, so pairs grow with the texts and not with their square; texts that are alike
-    meet in many buckets, which differ in their members. Similar texts differ in length by at most
-    a fifth, so each text also stands in the next class.
+    Texts of one sketch and length class form a bucket. Similar texts differ in length by at most a
+    fifth, so each text also stands in the next class.
     """
-    step = -math.log(SIMILARITY)
-    length_class = F.floor(F.log("n_runs") / step)
+    length_class = F.floor(F.log("n_runs") / -math.log(SIMILARITY))
     texts = sketched.where("n_runs > 0").groupBy("text_key").agg(
         F.first("n_runs").alias("n_runs"), F.first("sketches").alias("sketches")
     )
@@ -124,17 +121,45 @@ def candidates(sketched: DataFrame) -> DataFrame:
                      F.posexplode("sketches").alias("i", "value"))
         .select("text_key", F.xxhash64("class", "i", "value").alias("bucket"))
     )
-    leaders = members.groupBy("bucket").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
-    pairs = members.join(leaders.where("low < high"), "bucket").select(
-        "text_key", F.explode(F.array("low", "high")).alias("other")
-    )
+    ends = members.groupBy("bucket").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+    return members.join(ends.where("low < high"), "bucket").select("text_key", "bucket", "low", "high")
+
+
+def distinct_pairs(found: DataFrame) -> DataFrame:
+    """Each pair of different texts (``text_key``, ``other``) once, as ``a`` < ``b``."""
     return (
-        pairs.where("text_key <> other")
+        found.where("text_key <> other")
         .select(F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b"))
         .distinct()
     )
 
 
+def first_pairs(members: DataFrame) -> DataFrame:
+    """Each text with the smallest and the largest key of its buckets.
+
+    Pairs grow with the texts, not with their square.
+    """
+    return distinct_pairs(members.select("text_key", F.explode(F.array("low", "high")).alias("other")))
+
+
+def hub_pairs(members: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
+    """Each text with its bucket's best linked text, where no chain of ``links`` joins them yet.
+
+    Copies of one original may each be like it and unlike each other. The original then has the most
+    links, whichever copies it was compared with first. ``found`` holds the components of ``links``.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    # Equal degrees are told apart by the key, so that reruns agree.
+    rank = F.shiftleft("degree", 32) + F.expr("text_key & 4294967295")
+    linked = found.join(degrees, "node").withColumnRenamed("node", "text_key").withColumn("rank", rank)
+    placed = members.join(linked, "text_key", "left").select(
+        "bucket", "text_key", "rank", F.coalesce("component", "text_key").alias("class")
+    )
+    hubs = placed.where("rank is not null").groupBy("bucket").agg(F.max("rank").alias("rank"))
+    hubs = placed.join(hubs, ["bucket", "rank"]).select("bucket", F.col("text_key").alias("other"), F.col("class").alias("hub_class"))
+    return distinct_pairs(placed.join(hubs, "bucket").where("class <> hub_class"))
+
+
 def aligned_share(first: np.ndarray, second: np.ndarray) -> float:
     """Similarity of two texts: labelled runs that align in order, out of all runs of either.
 
@@ -172,22 +197,36 @@ def confirm(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose texts are alike; ``texts`` holds ``key`` and ``text``."""
+    side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"text_{name}"))
+    return confirm(pairs.join(side("a"), "a").join(side("b"), "b"))
+
+
 def group_duplicates(docs: DataFrame) -> DataFrame:
     """The group of every document: ``doc_id``, ``text_key``, ``group_id``, ``group_size``.
 
     Documents belong together if their runs of five words are at least 0.8 alike, or if a chain of such
     documents links them; equal texts always do. ``group_id`` is the smallest ``doc_id`` of the group.
-    A document without words (null, empty or blank) is a group of its own. Each row of the input,
+    Candidates are compared with the ends of their buckets first, then with the best linked texts until
+    that finds no further link. A document without words (null, empty or blank) is a group of its own. Each row of the input,
     repeated ones included, gives one row.
     """
     sketched = written(sketch(docs), "sketches")
-    pairs = written(candidates(sketched), "candidates")
+    members = written(shared_buckets(sketched), "buckets")
+    pairs = written(first_pairs(members), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = docs.select(text_key().alias("key"), "text").groupBy("key").agg(F.first("text").alias("text"))
     texts = written(texts.join(wanted.hint("merge"), "key", "left_semi"), "candidate-texts")
-    side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"text_{name}"))
-    links = confirm(pairs.join(side("a"), "a").join(side("b"), "b"))
+    links = written(compare(pairs, texts), "links")
     found = components(links)
+    while True:
+        pairs, tried = written(hub_pairs(members, links, found).join(pairs, ["a", "b"], "left_anti"), "candidates"), pairs
+        more = written(compare(pairs, texts), "links")
+        if more.isEmpty():
+            break
+        links, pairs = links.unionByName(more), pairs.unionByName(tried)
+        found = components(found.toDF("a", "b").unionByName(more))
     classes = sketched.join(found, sketched["text_key"] == found["node"], "left").select(
         "doc_id", "text_key", "n_runs", F.coalesce("component", "text_key").alias("class")
     )

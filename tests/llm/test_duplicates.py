@@ -47,6 +47,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len({row["doc_id"] for row in kept.collect()}) == kept.count() == len(set(found.values()))
 
 
+def test_copies_alike_only_through_their_original(spark):
+    rng = random.Random(12)
+    original = prose(rng, 400)
+    texts = [" ".join(original)]
+    for i in range(60):
+        copy = list(original)
+        for place in range(i % 50, 400, 50):  # 0.81 like the original, 0.67 like another copy
+            copy[place] = f"edit{i}"
+        texts.append(" ".join(copy))
+    assert len(set(plain_groups(texts))) == 1 and len(set(plain_groups(texts[1:]))) > 20
+    docs = frame(spark, [(i, text, None, None, None) for i, text in enumerate(texts)])
+    groups = near_duplicates.group_duplicates(docs)
+    assert groups.where("group_id = 0 and group_size = 61").count() == 61
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = frame(spark, odd_rows() * 2)
     assert near_duplicates.group_duplicates(docs).count() == 2 * len(odd_rows())
