@@ -24,11 +24,6 @@ def date_to_day_key(day: Column) -> Column:
     return F.date_format(day, DAY_KEY)
 
 
-def shift_day_key(day_key: Column, days: int) -> Column:
-    """Day key ``days`` days after (negative: before) ``day_key``."""
-    return date_to_day_key(F.date_add(day_key_to_date(day_key), days))
-
-
 def day_key_range(begin: str, days: int) -> tuple[str, str]:
     """First and last day key of the ``days``-day period starting at ``begin`` (a Python value,
     for filters that can then be pushed into the scan)."""

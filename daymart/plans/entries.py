@@ -128,12 +128,9 @@ def entry_poi_id_cast(entries: DataFrame) -> DataFrame:
     """Per log row: the attribute's merchant id cast to bigint (bad text gives null) and whether
     it equals the row's merchant."""
     json_poi = to_bigint_or_null(json_text(attribute_text(F.col("entry_detail")), "$.poi_id"))
-    return entries.dropDuplicates(["log_id"]).select(
-        "log_id",
-        "poi_id",
-        json_poi.alias("json_poi_id"),
-        (json_poi == F.col("poi_id")).alias("matches"),
-    )
+    # Copies go after the extraction, so that no JSON document is shuffled.
+    found = entries.select("log_id", "poi_id", json_poi.alias("json_poi_id")).distinct()
+    return found.withColumn("matches", F.col("json_poi_id") == F.col("poi_id"))
 
 
 ENTRY_POI_ID_CAST_SQL = """
@@ -190,11 +187,11 @@ def run_entry_nested_json(spark: SparkSession, root: str) -> DataFrame:
 def entry_json_scalar(entries: DataFrame) -> DataFrame:
     """Scalar JSON values as text: the page, and the attribute when it is encoded as text."""
     detail = F.col("entry_detail")
-    return entries.dropDuplicates(["log_id"]).select(
+    return entries.select(
         "log_id",
         json_scalar(detail, "$.page").alias("page"),
         json_scalar(detail, "$.attribute").alias("attribute_scalar"),
-    )
+    ).distinct()
 
 
 ENTRY_JSON_SCALAR_SQL = """
