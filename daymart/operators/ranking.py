@@ -34,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymart.operators.joins import hot_keys
+from daymart.operators.joins import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, hot_keys, measured_size
 from daymart.session import ensure_checkpoint_dir, shuffle_partitions
 
 _G = "_rank_group"
@@ -89,6 +89,39 @@ def ranked(
     return cold.unionByName(split)
 
 
+def ranked_by_value(
+    df: DataFrame, partition_by: Sequence[str], value: str, order: Column, outputs: Outputs
+) -> DataFrame:
+    """Add ``rank``, ``dense_rank``, ``cume_dist`` or ``percent_rank`` by one column of ``df``.
+
+    ``order`` is the sort order of column ``value``. Rows with one value rank alike, so only the
+    number of rows for each value is ranked and joined back: the rows are never sorted, and a value
+    that a large share of them holds is counted, not gathered. The ranks are copied to every task if
+    measured small, else joined by a shuffle, where Spark splits skewed partitions.
+    """
+    keys = [*partition_by, value]
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    placed = ranked(counts, partition_by, [order], Outputs(row_number="_place", prefix_of="_rows"))
+    rank, total = F.col("prefix_sum") - F.col("_rows") + 1, F.col("group_sum")
+    share = F.when(total == 1, F.lit(0.0)).otherwise((rank - 1).cast("double") / (total - 1).cast("double"))
+    made = {
+        outputs.rank: rank.cast("int"),
+        outputs.dense_rank: F.col("_place").cast("int"),
+        outputs.cume_dist: F.col("prefix_sum").cast("double") / total.cast("double"),
+        outputs.percent_rank: share,
+    }
+    names = [name for name in made if name]
+    ranks = placed.select(
+        *(F.col(key).alias(f"_of_{key}") for key in keys), *(made[name].alias(name) for name in names)
+    )
+    rows, size = measured_size(ranks)
+    if rows <= BROADCAST_ROW_LIMIT and size <= BROADCAST_BYTE_LIMIT:
+        ranks = F.broadcast(ranks)
+    same = [df[key].eqNullSafe(ranks[f"_of_{key}"]) for key in keys]
+    return df.join(ranks, same).select(*(df[name] for name in df.columns), *names)
+
+
 def _sum_type(df: DataFrame, column: str):
     """The type SUM gives for ``column``; prefix and group sums have it on both paths."""
     return df.select(F.sum(F.coalesce(F.col(column), F.lit(0)))).schema[0].dataType

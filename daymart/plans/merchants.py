@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daymart.functions.dates import epoch_seconds_to_day_key
 from daymart.operators.dedup import orders_as_placed, orders_dated_between
 from daymart.operators.joins import skew_join
-from daymart.operators.ranking import Outputs, ranked
+from daymart.operators.ranking import Outputs, ranked, ranked_by_value
 from daymart.plans import sql
 from daymart.sources.warehouse import read_table
 
@@ -82,10 +82,11 @@ def merchant_day_revenue(order_facts: DataFrame) -> DataFrame:
 
 def merchant_revenue_rank(order_facts: DataFrame) -> DataFrame:
     """RANK of each merchant's day revenue within the day, highest first, nulls last."""
-    return ranked(
+    return ranked_by_value(
         merchant_day_revenue(order_facts),
         ["dt"],
-        [F.col("revenue").desc_nulls_last()],
+        "revenue",
+        F.col("revenue").desc_nulls_last(),
         Outputs(rank="rnk"),
     )
 
@@ -105,10 +106,11 @@ def run_merchant_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def merchant_revenue_dense_rank(order_facts: DataFrame) -> DataFrame:
     """DENSE_RANK of each merchant's day revenue within the day, highest first, nulls last."""
-    return ranked(
+    return ranked_by_value(
         merchant_day_revenue(order_facts),
         ["dt"],
-        [F.col("revenue").desc_nulls_last()],
+        "revenue",
+        F.col("revenue").desc_nulls_last(),
         Outputs(dense_rank="den_rank"),
     )
 
@@ -139,7 +141,9 @@ def merchant_revenue_cume_dist(order_facts: DataFrame, poi_daily: DataFrame) ->
     )
     snapshot = poi_daily.select("poi_id", "dt", "city_id").dropDuplicates(["poi_id", "dt"])
     placed = revenue.join(snapshot, ["poi_id", "dt"])
-    out = ranked(placed, ["dt", "city_id"], [F.col("revenue").asc()], Outputs(cume_dist="rn"))
+    out = ranked_by_value(
+        placed, ["dt", "city_id"], "revenue", F.col("revenue").asc(), Outputs(cume_dist="rn")
+    )
     return out.select("dt", "city_id", "poi_id", "revenue", "rn")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daymart.operators.ranking import Outputs, ranked
+from daymart.operators.ranking import Outputs, ranked, ranked_by_value
 from daymart.sources.schemas import ORDER_FACTS, column_names
 from daymart.sources.warehouse import read_table
 
@@ -77,9 +77,9 @@ def run_order_price_ntile(spark: SparkSession, root: str) -> DataFrame:
 
 def order_price_cume_dist(order_facts: DataFrame) -> DataFrame:
     """Share of rows priced at or below each row's price, per day and per day and city."""
-    by_price = [F.col("original_price").asc_nulls_first()]
-    day = ranked(order_facts, ["dt"], by_price, Outputs(cume_dist="cd_day"))
-    out = ranked(day, ["dt", "city_id"], by_price, Outputs(cume_dist="cd_city"))
+    price, order = "original_price", F.col("original_price").asc_nulls_first()
+    day = ranked_by_value(order_facts, ["dt"], price, order, Outputs(cume_dist="cd_day"))
+    out = ranked_by_value(day, ["dt", "city_id"], price, order, Outputs(cume_dist="cd_city"))
     return out.select(
         "order_id", "dt", "order_status", "city_id", "original_price", "cd_day", "cd_city"
     )
@@ -99,10 +99,11 @@ def run_order_price_cume_dist(spark: SparkSession, root: str) -> DataFrame:
 
 def order_price_percent_rank(order_facts: DataFrame) -> DataFrame:
     """(rank - 1) / (rows - 1) of each row's price within its day, nulls first."""
-    out = ranked(
+    out = ranked_by_value(
         order_facts,
         ["dt"],
-        [F.col("original_price").asc_nulls_first()],
+        "original_price",
+        F.col("original_price").asc_nulls_first(),
         Outputs(percent_rank="pct_rank"),
     )
     return out.select("order_id", "dt", "order_status", "city_id", "original_price", "pct_rank")

@@ -1,12 +1,9 @@
 """Compacting partitions stored as many small files.
 
-File sizes are measured from the files' own metadata (``_metadata.file_size``), one small row
-per file aggregated to one row per partition, so only partition-level statistics reach the
-driver. Partitions whose average file is below the trigger are rewritten with a ``rebalance``
-shuffle whose target partition size is the wanted file size: a partition smaller than the
-target becomes one file, a larger one is cut into files near the target. Other partitions are
-rewritten file by file, keeping their file sizes. The output goes to a new location; the source
-is only read.
+Sizes come from a listing of the files; none is opened for it, and only one row per partition reaches
+the driver. Partitions whose average file is below the trigger are rewritten into as many files as
+their bytes ask for, each by a task of its own. Other partitions are copied file by file, without a
+shuffle. The output goes to a new location; the source is only read.
 """
 
 from __future__ import annotations
@@ -21,23 +18,20 @@ from daymart.session import conf_set
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 TRIGGER_AVG_BYTES = 16 * 1024 * 1024
+LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def partition_file_stats(
     spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]
 ) -> DataFrame:
-    """Per partition: number of files, total bytes and average file bytes."""
-    files = (
-        spark.read.schema(schema)
-        .parquet(path)
-        .select(*partition_by, F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_size").alias("size"))
-        .distinct()
-    )
+    """Per partition: its number of files, and their total, average and largest bytes."""
+    keys = [f"{name} {schema[name].dataType.simpleString()}" for name in partition_by]
+    files = spark.read.format("binaryFile").schema(", ".join([LISTING, *keys])).load(path)
     return files.groupBy(*partition_by).agg(
         F.count(F.lit(1)).alias("files"),
-        F.sum("size").alias("bytes"),
-        F.avg("size").alias("avg_bytes"),
+        F.sum("length").alias("bytes"),
+        F.avg("length").alias("avg_bytes"),
+        F.max("length").alias("largest"),
     )
 
 
@@ -56,18 +50,30 @@ def compact(
         "rewritten", F.col("avg_bytes") < trigger_avg_bytes
     )
     plan = stats.collect()
-    small = [tuple(r[c] for c in partition_by) for r in plan if r["rewritten"]]
+    places, total = [], 0
+    for row in plan:
+        if row["rewritten"]:
+            files = max(1, round(row["bytes"] / target_bytes))
+            places.append((*(row[name] for name in partition_by), total, files))
+            total += files
     rows = spark.read.schema(schema).parquet(source)
-    key = F.struct(*[F.col(c) for c in partition_by])
-    small_keys = [F.struct(*[F.lit(v) for v in k]) for k in small]
-    in_small = key.isin(*small_keys) if small_keys else F.lit(False)
+    small_keys = [F.struct(*map(F.lit, place[:-2])) for place in places]
+    in_small = F.struct(*partition_by).isin(*small_keys) if small_keys else F.lit(False)
 
-    with conf_set(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes)):
-        rows.where(in_small).hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(
-            *partition_by
-        ).parquet(target)
-    keep = rows.where(~in_small).withColumn("_file", F.col("_metadata.file_path"))
-    keep.repartition("_file").drop("_file").write.mode("append").partitionBy(*partition_by).parquet(
-        target
-    )
+    counts = [T.StructField(name, T.IntegerType()) for name in ("_first", "_files")]
+    kinds = T.StructType([*(schema[name] for name in partition_by), *counts])
+    numbered = spark.createDataFrame(places, kinds)
+    same = [rows[name].eqNullSafe(numbered[name]) for name in partition_by]
+    file = F.col("_first") + F.pmod(F.xxhash64(*(rows[name] for name in schema.names)), F.col("_files"))
+    merged = rows.where(in_small).join(F.broadcast(numbered), same).repartitionById(max(1, total), file.cast("int"))
+    merged.select(*(rows[name] for name in schema.names)).write.mode("overwrite").partitionBy(
+        *partition_by
+    ).parquet(target)
+
+    largest = max((row["largest"] for row in plan if not row["rewritten"]), default=0)
+    if largest:
+        # With these two settings a task reads exactly one whole file.
+        with conf_set(spark, "spark.sql.files.maxPartitionBytes", f"{largest}b"), \
+             conf_set(spark, "spark.sql.files.openCostInBytes", f"{largest}b"):
+            rows.where(~in_small).write.mode("append").partitionBy(*partition_by).parquet(target)
     return spark.createDataFrame(plan, stats.schema)

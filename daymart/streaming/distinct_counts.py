@@ -1,26 +1,25 @@
 """Running distinct counts per key from a stream that may replay, reorder and resend rows.
 
-Each micro-batch (``foreachBatch``) does two idempotent writes:
-
-1. the batch's kept rows (keys and the distinct id) into a log table partitioned by day and
-   batch id, overwriting only that batch's partitions - a replayed batch replaces itself;
-2. for the days the batch touched, the distinct ids per key recounted from the log and written
-   over those days' partitions of the counts table.
-
-Counts therefore never double-count a resent row, whatever the arrival order and however often
-the query is stopped and started; the streaming checkpoint records which input was processed.
+Spark's state store remembers every counted (key, id) pair, spread over the executors and saved with
+the query's checkpoint. A micro-batch therefore yields only ids that no batch before it had, and adds
+their number per key to a table of counts; it reads nothing of what came before. A replayed batch
+replaces its own counts. Reading sums the batches' counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daymart.sources.partitioned import write_partitioned
+from daymart.session import conf_set
+from daymart.sources.partitioned import is_missing
 
+#: Keeps the ids on the executors' disks, so that their number is not bound by memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_distinct_counts(
@@ -29,35 +28,33 @@ def start_distinct_counts(
     keys: Sequence[str],
     distinct_col: str,
     count_name: str,
-    log_dir: str,
     counts_dir: str,
     checkpoint: str,
-    day_col: str = "dt",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep per-``keys`` counts of distinct ``distinct_col`` over rows matching ``keep``;
-    ``keys`` must contain ``day_col``."""
-    spark = stream.sparkSession
-    cols = list(dict.fromkeys([*keys, distinct_col]))
-    kept_stream = stream.where(keep).select(*cols)
+    """Keep per-``keys`` counts of distinct ``distinct_col`` over rows matching ``keep``.
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.dropDuplicates(cols).withColumn("batch_id", F.lit(batch_id))
-        write_partitioned(kept, log_dir, [day_col, "batch_id"])
-        days = [r[0] for r in kept.select(day_col).distinct().collect()]
-        if not days:
-            return
-        log = spark.read.parquet(log_dir).where(F.col(day_col).isin(*days))
-        counts = log.groupBy(*keys).agg(F.count_distinct(distinct_col).alias(count_name))
-        write_partitioned(counts, counts_dir, [day_col])
-
-    writer = kept_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    Rows may come at any time, so no id is ever forgotten: the state grows with the distinct ids.
+    """
+    new_ids = stream.where(keep).select(*keys, distinct_col).dropDuplicates()
 
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*keys).agg(F.count(distinct_col).alias(count_name))
+        counts.write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
 
-def read_counts(
-    spark: SparkSession, counts_dir: str, schema: str, columns: Sequence[str]
-) -> DataFrame:
-    return spark.read.schema(schema).parquet(counts_dir).select(*columns)
-
+    writer = new_ids.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    with conf_set(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", STATE_STORE):
+        return writer.start()
+
+
+def read_counts(spark: SparkSession, counts_dir: str, schema: str, count_name: str) -> DataFrame:
+    """The counts so far, in the columns of ``schema``; no rows if nothing has matched yet."""
+    try:
+        batches = spark.read.schema(schema).parquet(counts_dir).drop("batch")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return spark.createDataFrame([], schema)
+    keys = [name for name in batches.columns if name != count_name]
+    return batches.groupBy(*keys).agg(F.sum(count_name).alias(count_name))

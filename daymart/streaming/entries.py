@@ -11,7 +11,7 @@ from daymart.sources.schemas import ENTRY_EVENTS, PAY_RISK_EVENTS
 from daymart.streaming.distinct_counts import read_counts, start_distinct_counts
 
 
-def read_log_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 4) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1000) -> DataFrame:
     """A Parquet log folder read as a stream with its fixed schema."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
@@ -27,7 +27,6 @@ def start_organic_entry_counts(
         ["dt", "poi_id"],
         "log_id",
         "entries",
-        f"{work}/kept",
         f"{work}/counts",
         f"{work}/checkpoint",
         available_now=available_now,
@@ -35,9 +34,7 @@ def start_organic_entry_counts(
 
 
 def read_organic_entry_counts(spark: SparkSession, work: str) -> DataFrame:
-    return read_counts(
-        spark, f"{work}/counts", "poi_id bigint, entries bigint, dt string", ["dt", "poi_id", "entries"]
-    )
+    return read_counts(spark, f"{work}/counts", "dt string, poi_id bigint, entries bigint", "entries")
 
 
 def start_payment_event_counts(
@@ -50,7 +47,6 @@ def start_payment_event_counts(
         ["dt"],
         "event_id",
         "events",
-        f"{work}/kept",
         f"{work}/counts",
         f"{work}/checkpoint",
         available_now=available_now,
@@ -58,4 +54,4 @@ def start_payment_event_counts(
 
 
 def read_payment_event_counts(spark: SparkSession, work: str) -> DataFrame:
-    return read_counts(spark, f"{work}/counts", "events bigint, dt string", ["dt", "events"])
+    return read_counts(spark, f"{work}/counts", "dt string, events bigint", "events")

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daymart.operators.frames import day_range_sums, row_frame_sums
-from daymart.operators.ranking import Outputs, ranked
+from daymart.operators.ranking import Outputs, ranked, ranked_by_value
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +85,21 @@ def test_hot_and_plain_paths_agree(spark, skewed, budget):
     )
 
 
+@pytest.mark.parametrize("keys", [["g"], ["g", "w"], []])
+@pytest.mark.parametrize("small", [True, False])
+def test_ranks_by_value_equal_window(spark, skewed, keys, small, monkeypatch):
+    if not small:
+        monkeypatch.setattr("daymart.operators.ranking.BROADCAST_ROW_LIMIT", 0)
+    order = F.col("v").desc_nulls_last()
+    w = Window.partitionBy(*keys).orderBy(order)
+    ranks = {"rk": F.rank(), "dr": F.dense_rank(), "cd": F.cume_dist(), "pr": F.percent_rank()}
+    expected = skewed.select("id", *(rank.over(w).alias(name) for name, rank in ranks.items()))
+    outputs = Outputs(rank="rk", dense_rank="dr", cume_dist="cd", percent_rank="pr")
+    got = ranked_by_value(skewed, keys, "v", order, outputs)
+    assert got.select("rk", "dr", "cd", "pr").dtypes == expected.drop("id").dtypes
+    assert _collect(got, ["id", *ranks]) == _collect(expected, ["id", *ranks])
+
+
 def test_ranked_without_partition(spark, skewed):
     order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
     expected = skewed.select("id", F.row_number().over(Window.orderBy(*order)).alias("pos"))

@@ -193,6 +193,23 @@ def test_compaction_rewrites_small_partitions(spark, small_root):
     assert len(glob.glob(f"{work}/small/dt=*/*.parquet")) > len(glob.glob(f"{work}/big/dt=*/*.parquet"))
 
 
+def test_compaction_meets_the_target_and_keeps_other_files(spark):
+    rows = spark.range(200_000).select("id", F.rand(7).alias("v"), F.lit("20231101").alias("dt"))
+    work = fresh_dir(spark, "test-compact")
+    rows.repartition(30).write.partitionBy("dt").parquet(f"{work}/small")
+    sizes = lambda name: sorted(map(os.path.getsize, glob.glob(f"{work}/{name}/dt=*/*.parquet")))
+    target = sum(sizes("small")) // 5
+    compact(spark, f"{work}/small", f"{work}/big", rows.schema, target_bytes=target)
+    assert len(sizes("big")) == 5
+    assert all(0.7 * target < size < 1.3 * target for size in sizes("big"))
+    compact(spark, f"{work}/small", f"{work}/same", rows.schema, trigger_avg_bytes=1)
+    assert len(sizes("same")) == 30
+    for name in ("big", "same"):
+        copy = spark.read.schema(rows.schema).parquet(f"{work}/{name}").select(*rows.columns)
+        assert copy.exceptAll(spark.read.schema(rows.schema).parquet(f"{work}/small").select(*rows.columns)).isEmpty()
+        assert copy.count() == 200_000
+
+
 def test_write_delimited_reports_rejects(spark):
     df = spark.createDataFrame([(1, "ok"), (2, "bad\rvalue")], "id bigint, s string")
     work = fresh_dir(spark, "test-reject")

@@ -64,3 +64,16 @@ def test_payment_stream_counts_survive_restart(spark):
     start_payment_event_counts(spark, log, work).awaitTermination()
     got = {r.dt: r.events for r in read_payment_event_counts(spark, work).collect()}
     assert got == {"20231001": 2, "20231002": 1}
+
+
+def test_payment_stream_without_a_match_has_no_counts(spark):
+    work = fresh_dir(spark, "test-stream")
+    assert read_payment_event_counts(spark, work).collect() == []
+    schema = (
+        "event_id bigint, event_time timestamp, user_id bigint, method string, paytype int, "
+        "result int, amount decimal(18,2), dt string"
+    )
+    other = [(1, None, 1, "other", 40, 1, None, "20231001")]
+    spark.createDataFrame(other, schema).write.parquet(f"{work}/log")
+    start_payment_event_counts(spark, f"{work}/log", work).awaitTermination()
+    assert read_payment_event_counts(spark, work).collect() == []
