@@ -39,6 +39,8 @@ from daymart.session import ensure_checkpoint_dir, shuffle_partitions
 
 _G = "_rank_group"
 _R = "_rank_range"
+#: Distinct values of one window partition that a single task ranks.
+VALUES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,8 @@ def ranked_by_value(
     keys = [*partition_by, value]
     ensure_checkpoint_dir(df.sparkSession)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
-    placed = ranked(counts, partition_by, [order], Outputs(row_number="_place", prefix_of="_rows"))
+    outcome = Outputs(row_number="_place", prefix_of="_rows")
+    placed = ranked(counts, partition_by, [order], outcome, rows_per_task=VALUES_PER_TASK)
     rank, total = F.col("prefix_sum") - F.col("_rows") + 1, F.col("group_sum")
     share = F.when(total == 1, F.lit(0.0)).otherwise((rank - 1).cast("double") / (total - 1).cast("double"))
     made = {

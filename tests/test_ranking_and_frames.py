@@ -90,6 +90,7 @@ def test_hot_and_plain_paths_agree(spark, skewed, budget):
 def test_ranks_by_value_equal_window(spark, skewed, keys, small, monkeypatch):
     if not small:
         monkeypatch.setattr("daymart.operators.ranking.BROADCAST_ROW_LIMIT", 0)
+        monkeypatch.setattr("daymart.operators.ranking.VALUES_PER_TASK", 10)
     order = F.col("v").desc_nulls_last()
     w = Window.partitionBy(*keys).orderBy(order)
     ranks = {"rk": F.rank(), "dr": F.dense_rank(), "cd": F.cume_dist(), "pr": F.percent_rank()}
