@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymart.llm.components import components
@@ -160,6 +160,73 @@ def hub_pairs(members: DataFrame, links: DataFrame, found: DataFrame) -> DataFra
     return distinct_pairs(placed.join(hubs, "bucket").where("class <> hub_class"))
 
 
+def open_texts(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``key`` and ``class`` of the texts in buckets that ``found`` does not join into one component.
+
+    Up to three texts of a bucket have all been compared with its ends.
+    """
+    placed = members.join(found.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+        "bucket", F.col("text_key").alias("key"), F.coalesce("component", "text_key").alias("class")
+    )
+    several = placed.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("class").alias("least"), F.max("class").alias("most")
+    ).where("size > 3 and least < most")
+    return placed.join(several, "bucket", "left_semi").select("key", "class").distinct()
+
+
+def placed_runs(texts: DataFrame) -> DataFrame:
+    """``run``, ``key``, ``class``, ``n_runs`` and ``place`` of every labelled run of the texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values, owner = word_runs(split_words(batch.column("text")))
+            counts = np.bincount(owner, minlength=len(batch))
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            keys = [batch.column(name).take(pa.array(owner)) for name in ("key", "class")]
+            columns = [signed(label_occurrences(values, owner)), *keys, pa.array(counts[owner]), pa.array(place)]
+            yield pa.record_batch(columns, ["run", "key", "class", "n_runs", "place"])
+
+    return texts.select("key", "class", "text").mapInArrow(
+        run, "run long, key long, class long, n_runs long, place long"
+    )
+
+
+def rare_run_pairs(texts: DataFrame) -> DataFrame:
+    """All pairs of texts of different classes that can be alike; ``texts`` holds ``key, class, text``.
+
+    Put the runs of all texts in one order, rare ones first. If two texts align in m runs, the first
+    of these has m - 1 others behind it in both texts. So texts that are alike share a run among the
+    first few of each, near the diagonal. What many unlike texts share, such as a form's wording,
+    comes last in the order and makes no pairs.
+    """
+    runs = placed_runs(texts)
+    # Runs of a single class come before all others and make no pairs, so they are only counted.
+    shared = runs.groupBy("run").agg(
+        F.count("*").alias("texts"), F.min("class").alias("least"), F.max("class").alias("most")
+    ).where("least < most").select("run", "texts")
+    of_text = Window.partitionBy("key")
+    ranked = runs.join(shared, "run").withColumn(
+        "rank",
+        F.col("n_runs") - F.count("*").over(of_text) + F.row_number().over(of_text.orderBy("texts", "run")),
+    )
+    # Texts that are alike align in this share of their runs together, and of the longer one's runs.
+    both = SIMILARITY / (1 + SIMILARITY)
+    first = lambda share: F.col("rank") <= F.col("n_runs") - F.ceil(F.col("n_runs") * share - 1e-6) + 1
+    ranked = written(ranked.where(first(SIMILARITY)).select("run", "key", "class", "n_runs", "place", "rank"), "rare-runs")
+    short = ranked.where(first(2 * both)).select("run", *(F.col(x).alias(f"short_{x}") for x in ranked.columns[1:]))
+    total = F.col("n_runs") + F.col("short_n_runs")
+    aligned = F.ceil(total * both - 1e-6)
+    return distinct_pairs(
+        ranked.join(short, "run")
+        .where(F.col("class") != F.col("short_class"))
+        .where(F.col("short_n_runs").between(F.col("n_runs") * SIMILARITY - 1e-6, F.col("n_runs")))
+        .where(F.col("rank") <= F.col("n_runs") - aligned + 1)
+        .where(F.col("short_rank") <= F.col("short_n_runs") - aligned + 1)
+        .where(F.abs(F.col("place") - F.col("short_place")) <= total * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6)
+        .select(F.col("key").alias("text_key"), F.col("short_key").alias("other"))
+    )
+
+
 def aligned_share(first: np.ndarray, second: np.ndarray) -> float:
     """Similarity of two texts: labelled runs that align in order, out of all runs of either.
 
@@ -209,7 +276,7 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
     Documents belong together if their runs of five words are at least 0.8 alike, or if a chain of such
     documents links them; equal texts always do. ``group_id`` is the smallest ``doc_id`` of the group.
     Candidates are compared with the ends of their buckets first, then with the best linked texts until
-    that finds no further link. A document without words (null, empty or blank) is a group of its own. Each row of the input,
+    that finds no further link, and then with all texts that share one of their rare runs. A document without words (null, empty or blank) is a group of its own. Each row of the input,
     repeated ones included, gives one row.
     """
     sketched = written(sketch(docs), "sketches")
@@ -227,6 +294,10 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
             break
         links, pairs = links.unionByName(more), pairs.unionByName(tried)
         found = components(found.toDF("a", "b").unionByName(more))
+    left = written(texts.join(open_texts(members, found), "key"), "open-texts")
+    if not left.isEmpty():
+        pairs = written(rare_run_pairs(left).join(pairs.unionByName(tried), ["a", "b"], "left_anti"), "candidates")
+        found = components(found.toDF("a", "b").unionByName(written(compare(pairs, left), "links")))
     classes = sketched.join(found, sketched["text_key"] == found["node"], "left").select(
         "doc_id", "text_key", "n_runs", F.coalesce("component", "text_key").alias("class")
     )

@@ -62,6 +62,20 @@ def test_copies_alike_only_through_their_original(spark):
     assert groups.where("group_id = 0 and group_size = 61").count() == 61
 
 
+def test_pairs_inside_one_template(spark):
+    rng = random.Random(3)
+    form, texts = prose(rng, 330), []
+    for i in range(400):
+        filled = form + [f"{word}{i}" for word in prose(rng, 60)]  # 0.74 like any other filled form
+        copy = list(filled)
+        for place in rng.sample(range(0, 390, 10), 7):  # 0.83 like the text it was made from
+            copy[place] = f"edit{i}"
+        texts += [" ".join(filled), " ".join(copy)]
+    docs = frame(spark, [(i, text, None, None, None) for i, text in enumerate(texts)])
+    found = {row["doc_id"]: row["group_id"] for row in near_duplicates.group_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = frame(spark, odd_rows() * 2)
     assert near_duplicates.group_duplicates(docs).count() == 2 * len(odd_rows())
