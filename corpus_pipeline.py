@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daymart.llm import bpe, mixing, near_duplicates, quality, repeats
-from daymart.llm.texts import read_documents, written
+from daymart.llm.texts import read_documents, with_position, written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +34,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts."""
-    return bpe.encode(docs, bpe.load_ranks())
+    """Encode the texts; ``position`` rises in training order."""
+    return bpe.encode(with_position(docs), bpe.load_ranks(), keep=("position",))
 
 
 STAGES = [
@@ -48,7 +48,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the corpus in ``folder``; returns the token ids in training order."""
+    """All stages over the corpus in ``folder``; returns the token ids.
+
+    Files may be read in any order; sort by ``position`` for the training order.
+    """
     docs = read_documents(spark, folder)
     for name, stage in STAGES:
         docs = written(stage(spark, docs, folder), name.replace(" ", "-"))

@@ -73,8 +73,8 @@ def encode_text(text: str, ranks: bytes) -> np.ndarray:
     return np.array(ids, np.uint32)
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Token ids of every text: ``doc_id``, ``n_tokens``, ``token_ids``.
+def encode(docs: DataFrame, ranks: bytes, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Token ids of every text: ``doc_id``, ``n_tokens``, ``token_ids`` and the columns in ``keep``.
 
     One row per input row, in the input's order. A null or empty text has no tokens. A null
     ``doc_id`` stays null, and repeated rows are each encoded. Other columns are left out.
@@ -89,12 +89,15 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             flat = np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32)
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(counts), pa.ListArray.from_arrays(ends, flat)],
-                ["doc_id", "n_tokens", "token_ids"],
+                [batch.column("doc_id"), pa.array(counts), pa.ListArray.from_arrays(ends, flat),
+                 *map(batch.column, keep)],
+                ["doc_id", "n_tokens", "token_ids", *keep],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids array<int>"
+    kind = lambda name: docs.schema[name].dataType.simpleString()
+    kept = "".join(f", {name} {kind(name)}" for name in keep)
+    return docs.select("doc_id", "text", *keep).mapInArrow(
+        run, f"doc_id {kind('doc_id')}, n_tokens long, token_ids array<int>{kept}"
     )
 
 

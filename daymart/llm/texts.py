@@ -6,6 +6,7 @@ slices of bounded size, so that a task's memory does not depend on how long the
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,26 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_position(df: DataFrame) -> DataFrame:
+    """Add ``position``, which rises in the order in which the rows of ``df`` were written.
+
+    Spark reads large files first, so the order of a table read from files is taken from their names
+    and the rows' places in them. Other tables are numbered in the order they have.
+    """
+    try:
+        placed = df.select("*", F.col("_metadata.file_name").alias("in_file"), F.col("_metadata.row_index").alias("in_row"))
+    except AnalysisException:
+        return df.withColumn("position", F.monotonically_increasing_id())
+    rows = placed.groupBy("in_file").agg(F.max("in_row") + 1).collect()
+    # File numbers are filled up with zeros to five digits; longer names have higher numbers.
+    rows.sort(key=lambda row: (len(row[0]), row[0]))
+    starts = [0, *itertools.accumulate(row[1] for row in rows)]
+    files = df.sparkSession.createDataFrame(
+        [(row[0], start) for row, start in zip(rows, starts)], "in_file string, start long"
+    )
+    return placed.join(F.broadcast(files), "in_file").select(*df.columns, (F.col("start") + F.col("in_row")).alias("position"))
+
+
 def short_batches(table: DataFrame) -> None:
     """Let Spark hand few rows at a time to Python from now on in this session.
 

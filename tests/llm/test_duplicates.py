@@ -1,8 +1,10 @@
 """Near-duplicate groups, repeated passages and the pipeline."""
 
+import functools
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 
 from daymart.llm import components, near_duplicates, repeats
 from daymart.llm.texts import read_documents
@@ -160,3 +162,14 @@ def test_pipeline(spark, small_root):
     assert 300 > sizes[0] > sizes[1] >= sizes[2] > 100
     tokens = pipeline.STAGES[-1][1](spark, docs, small_root)
     assert tokens.count() == sizes[3] and tokens.where("n_tokens = 0").count() == 0
+
+
+def test_token_ids_keep_the_training_order(spark, tmp_path):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    rows = random_rows(63)
+    parts = [frame(spark, rows[2**i - 1 : 2 ** (i + 1) - 1]).coalesce(1) for i in range(6)]  # later files are larger
+    docs = functools.reduce(DataFrame.union, parts)
+    docs.write.parquet(f"{tmp_path}/mixed")
+    tokens = pipeline.STAGES[-1][1](spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    found = [(row["position"], row["doc_id"]) for row in tokens.orderBy("position").collect()]
+    assert found == [(i, i) for i in range(63)]
