@@ -1,12 +1,13 @@
 """License scan: a positional index over the rarest words of known notices.
 
-Each notice is found by its rarest words: where several of them stand in a text at the distances
-they have in the notice, the notice is laid over the text there and compared word by word. A notice
-counts only if its key phrase stands within it. Fixed phrases are looked up on their own.
+Each notice is found by its rarest words: where one of them stands in a text, the notice is laid over
+the text there and compared word by word. So many words are looked up that a text which lacks them all
+differs too much. A notice counts only if its key phrase stands within it. Fixed phrases are looked up on their own.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +37,34 @@ NOTICES = [
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     ("isc", "permission to use copy", "permission to use copy modify and or distribute this software "
      "for any purpose with or without fee is hereby granted"),
+    ("isc", "permission to use copy", "permission to use copy modify and distribute this software "
+     "for any purpose with or without fee is hereby granted"),
+    ("lgpl", "gnu lesser general public license", "under the terms of the gnu lesser general public license"),
+    ("lgpl", "gnu library general public license", "under the terms of the gnu library general public license"),
+    *((f"gpl-{n}.0", f"version {n} of the license", "under the terms of the gnu general public license as "
+       f"published by the free software foundation {either}version {n} of the license")
+      for n in (2, 3) for either in ("either ", "")),
 ]
-RARE_WORDS = 3
+#: Short forms, which must stand in a text word for word.
+SHORT_FORMS = {
+    "mit": ["under the mit license", "under mit license", "under an mit license", "the mit license mit",
+            "mit licensed", "license mit", "license identifier mit"],
+    "apache-2.0": ["apache license 2 0", "apache license version 2 0", "apache license v2 0", "apache license v 2 0",
+                   "apache 2 0 license", "apache software license 2 0", "license apache 2 0",
+                   "license identifier apache 2 0", "under apache 2 0"],
+    **{f"gpl-{n}.0": [f"gnu general public license version {n}", f"gnu general public license v{n}",
+                      f"gnu general public license v {n}", f"version {n} of the gnu general public license",
+                      f"gpl version {n}", f"gpl v{n}", f"gpl v {n}", f"gplv{n}", f"gpl {n} 0"] for n in (2, 3)},
+    "lgpl": ["gnu lesser general public license", "gnu library general public license", "lgpl", "lgplv2", "lgplv3"],
+    "bsd": ["under the bsd license", "under a bsd license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd",
+            "3 clause bsd", "bsd licensed"],
+    "mpl-2.0": ["mozilla public license 2 0", "mozilla public license version 2 0", "mozilla public license v 2 0",
+                "mozilla public license v2 0", "mpl 2 0"],
+    "cc-by-nc": ["cc by nc", "creative commons attribution noncommercial", "creative commons attribution non commercial"],
+    "cc-by-sa": ["cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"],
+    "isc": ["under the isc license", "isc licensed", "license identifier isc"],
+}
+NOTICES += [(label, form, form) for label, forms in SHORT_FORMS.items() for form in forms]
 MIN_SHARE = 0.8
 #: Lower-cases A-Z and turns every other ASCII character that is not a letter or digit into a blank.
 WORD_BYTES = bytes(
@@ -96,12 +123,13 @@ def rarity(docs: DataFrame) -> dict[str, float]:
 
 
 def index_of_rare_words(idf: dict[str, float]) -> list[list[int]]:
-    """For each notice, where its ``RARE_WORDS`` rarest words stand in it."""
+    """For each notice, where its rarest words stand in it: one more than a text may lack."""
     chosen = []
-    for _, _, text in NOTICES:
+    for _, key, text in NOTICES:
         words = text.split()
         order = sorted(range(len(words)), key=lambda i: (-idf[words[i]], i))
-        chosen.append(sorted(order[:RARE_WORDS]))
+        lacking = 0 if key == text else int(len(words) * (1 - MIN_SHARE) + 1e-9)
+        chosen.append(sorted(order[: lacking + 1]))
     return chosen
 
 
@@ -145,18 +173,21 @@ def _scanned(ids: pa.Array, words: Words, numbers: np.ndarray, rare: list[list[i
         score[texts] = 1.0
         for text in np.unique(texts):
             base[text].add(label)
+    stands = functools.cache(lambda word: np.flatnonzero(numbers == word))
     for (label, key, notice), postings in zip(NOTICES, rare):
         wording = np.array(_numbers(notice))
-        votes = [np.flatnonzero(numbers == wording[place]) - place for place in postings]
-        starts, agreeing = np.unique(np.concatenate(votes), return_counts=True)
-        starts = starts[agreeing >= min(2, len(postings))]
-        keys = places(wording, np.zeros(len(wording)), _numbers(key))[0]
-        anchors = places(numbers, owner, _numbers(key))
-        starts = starts[np.isin(starts + keys, anchors)]
-        text = owner[starts + keys]
+        hits = [stands(wording[place]) for place in postings]
+        starts = np.concatenate([at - place for at, place in zip(hits, postings)])
+        starts, one = np.unique(starts, return_index=True)
+        if not len(starts):
+            continue
+        text = owner[np.concatenate(hits)[one]]
         spots = starts[:, None] + np.arange(len(wording))
         inside = (spots >= begin[text][:, None]) & (spots < words.ends[text][:, None])
-        share = (inside & (numbers[np.clip(spots, 0, len(numbers) - 1)] == wording)).mean(1) if len(starts) else []
+        same = inside & (numbers[np.clip(spots, 0, len(numbers) - 1)] == wording)
+        at = places(wording, np.zeros(len(wording)), _numbers(key))[0]
+        found = same[:, at : at + len(key.split())].all(1)
+        text, share = text[found], same[found].mean(1)
         for i, part in zip(text, share):
             if part >= MIN_SHARE:
                 more[i].add(label)

@@ -83,6 +83,23 @@ def test_license_scan(spark):
     assert licenses.scan(docs.limit(0), licenses.rarity(docs.limit(0))).count() == 0
 
 
+def test_standard_headers_and_short_forms(spark):
+    header = ("you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
+              "by the Free Software Foundation, either version {} of the License, or (at your option) any later version")
+    expected = {
+        header.format("", 3): "gpl,gpl-3.0", header.format("", 2): "gpl,gpl-2.0", header.format("Lesser ", 3): "gpl,lgpl",
+        "distributed under the Apache License 2.0": "apache-2.0", "GNU Lesser General Public License version 3": "gpl,lgpl",
+        "an Apache 2.0.52 server": "", "Code is under the MIT license.": "mit", "BSD-3-Clause": "bsd",
+        # Made up: three rare words of the notice are misspelt.
+        "Redistributoin and use in source and binary forms": "",
+        "Permission is hereby granted, free of charge, to any persn obtaning a copy of this software and "
+        "asociated documentation files": "mit",
+    }
+    docs = frame(spark, [(i, text, None, None, None) for i, text in enumerate(expected)])
+    found = {row["doc_id"]: row["labels"] for row in licenses.scan(docs, licenses.rarity(docs)).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def best_split(word, scores, byte_score):
     """Score and tokens of the best of all ways to cut a word."""
     ways = []
