@@ -128,10 +128,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` as from ``whole_vectors``; ``is_query`` is a condition on ``vec_id``. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores go to the smaller
     ``vec_id``, and a query gets fewer rows if there are fewer vectors. Rows that repeat a ``vec_id``
-    count as one. Missing components of shorter vectors count as 0.
+    count as one, with the smallest of their vectors. Missing components of shorter vectors count as 0.
     """
     schema = "query_id long, rank int, vec_id long, score long"
-    vectors = written(vectors, "vectors")
+    # Copies would count as several answers in the score that every answer reaches.
+    vectors = written(vectors.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
     n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_rows:
         return vectors.sparkSession.createDataFrame([], schema)

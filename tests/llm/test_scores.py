@@ -44,6 +44,18 @@ def test_top_k_of_few_vectors(spark):
     assert nearest.top_k(nearest.whole_vectors(spark.createDataFrame([], schema)), F.col("vec_id") == 0).count() == 0
 
 
+def test_top_k_of_repeated_rows(spark):
+    vectors = np.random.default_rng(4).standard_normal((60, 4))
+    rows = [(i, x.tolist()) for i, x in enumerate(vectors)] * 2
+    table = nearest.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    whole = np.floor(256 * vectors).astype(int)
+    for query in range(3):
+        scores = whole @ whole[query]
+        best = sorted((i for i in range(60) if i != query), key=lambda i: (-scores[i], i))[:5]
+        found = nearest.top_k(table, F.col("vec_id") == query, 5).orderBy("rank").collect()
+        assert [(row["vec_id"], row["score"]) for row in found] == [(i, scores[i]) for i in best]
+
+
 def plain_targets(sizes):
     """Share by weight, stop sources at their limit, and share the rest again until none is above."""
     names = sorted(sizes, key=lambda name: (name is None, (name or "").encode()))
