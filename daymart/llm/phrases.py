@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +47,13 @@ class Tokens:
     lang: np.ndarray
     langs: pa.Array
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return word_hashes(self.distinct)[self.codes]
+
     def keys(self, size: int) -> np.ndarray:
         """A hash for each run of ``size`` tokens in its language; a language's words differ from another's."""
-        runs = window_hashes(word_hashes(self.distinct)[self.codes], size)
+        runs = window_hashes(self.hashes, size)
         seeds = mixed(word_hashes(self.langs) + np.uint64(size))
         return mixed(runs + seeds[self.lang[: len(runs)]])
 
@@ -82,7 +87,10 @@ def scan(docs: DataFrame, make, schema: str) -> DataFrame:
 
 
 def hash_counts(docs: DataFrame, sizes: tuple[int, ...], known: np.ndarray | None = None, part: int = 0) -> DataFrame:
-    """``lang, key, n`` of the runs of these sizes whose runs of ``part`` words are all in the map ``known``."""
+    """``key`` and ``n`` of the runs of these sizes whose runs of ``part`` words are all in the map ``known``.
+
+    Without ``part``, rows with a ``lang`` and no ``key`` count all words of each language.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def make(found: Tokens) -> Iterator[pa.RecordBatch]:
@@ -91,9 +99,11 @@ def hash_counts(docs: DataFrame, sizes: tuple[int, ...], known: np.ndarray | Non
             kept = found.whole(size)
             for i in range(size - part + 1 if part else 0):
                 kept &= parts[i : i + len(kept)]
-            keys, first, n = np.unique(found.keys(size)[kept], return_index=True, return_counts=True)
-            langs = found.langs.take(pa.array(found.lang[: len(kept)][kept][first]))
-            yield pa.record_batch([langs, signed(keys), pa.array(n)], ["lang", "key", "n"])
+            keys, n = np.unique(found.keys(size)[kept], return_counts=True)
+            yield pa.record_batch([pa.nulls(len(keys), pa.string()), signed(keys), pa.array(n)], ["lang", "key", "n"])
+        if not part:
+            n = pa.array(np.bincount(found.lang[found.is_word], minlength=len(found.langs)))
+            yield pa.record_batch([found.langs, pa.nulls(len(n), pa.int64()), n], ["lang", "key", "n"])
 
     return scan(docs, make, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
 
@@ -110,7 +120,7 @@ def frequent_map(counts: DataFrame, least: int, known: np.ndarray | None = None)
     The driver gets one number for each 64 bits of the map at most.
     """
     place = F.shiftrightunsigned("key", 64 - MAP_BITS)
-    rows = counts.where(F.col("n") >= least).select(
+    rows = counts.where(F.col("key").isNotNull() & (F.col("n") >= least)).select(
         F.shiftright(place, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 63 as int))").alias("bit")
     ).groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(1 << MAP_BITS - 6, np.uint64) if known is None else known.copy()
@@ -165,25 +175,28 @@ class Trie:
         free = np.ones(2 * len(parent) + 2 * widest + 2, bool)
         free[0] = False  # the root
         base, slot = np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)
-        low = 1
+        at, top, before = 1, 1, widest
         for family in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
             start, size = starts[family], sizes[family]
             wanted = code[start : start + size] - code[start]
-            while not free[low]:
-                low += 1
-            at, step = low, 64
+            if size > widest // 16:
+                at = top  # a large family only fits behind all others
+            elif size <= before // 2:
+                at, before = 1, size  # a smaller one may fit into gaps that others left
             while True:
-                if at + step + widest > len(free):
+                if at + 64 + widest > len(free):
                     free = np.concatenate([free, np.ones(len(free), bool)])
-                tries = at + np.flatnonzero(free[at : at + step])
-                fits = free[tries[:, None] + wanted].all(1) if len(tries) else np.empty(0, bool)
-                if fits.any():
+                tries = at + np.flatnonzero(free[at : at + 64])
+                for part in (wanted[:8], wanted):
+                    tries = tries[free[tries[:, None] + part].all(1)]
+                if len(tries):
                     break
-                at, step = at + step, min(2 * step, 1 << 22 >> int(size).bit_length())
-            first = tries[fits.argmax()]
+                at += 64
+            at = first = tries[0]
             base[parent[start]] = first - code[start]
             free[first + wanted] = False
             slot[1 + start : 1 + start + size] = first + wanted
+            top = max(top, first + int(wanted[-1]) + 1)
         # A single child fits into any free slot.
         single = starts[sizes == 1]
         places = np.flatnonzero(free)[: len(single)]
@@ -299,7 +312,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     """
     docs = docs.select("text", "lang")
     words = written(hash_counts(docs, (1,)), "word-counts")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = words.where("lang is not null").select("lang", "n")
     counts = frequent_phrases(docs, words, least)
     wide = lambda name: F.col(name).cast("decimal(19,0)")
     kept = scored(counts).join(covered(counts), ["lang", "phrase"], "left").where(

@@ -123,7 +123,7 @@ class Words:
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash for each entry."""
-    values = words.cast(pa.binary()).to_pylist()
+    values = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
