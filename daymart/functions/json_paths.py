@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 
 def is_json(doc: Column) -> Column:
-    """Whether ``doc`` is one JSON value with nothing after it."""
-    single = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
-    return single & F.try_parse_json(doc).isNotNull()
+    """Whether ``doc`` is one JSON value with nothing after it.
+
+    The parser stops at the end of the first value. What closes an array early does not close an object,
+    and the other way round, so only a single whole value parses inside of both.
+    """
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), doc, F.lit(after))).isNotNull()
+    return inside("[", "]") & inside('{"v":', "}")
 
 
 def json_text(doc: Column, path: str) -> Column:

@@ -8,12 +8,14 @@
   partition) take positions and prefix sums from range-split ranking; a frame [i + a, i + b]
   is then prefix(i + b) - prefix(i + a - 1), where the two prefixes are looked up with
   equi-joins on (key, position) - spread over all tasks even for one huge key.
+* ``near_value_totals``: RANGE frames over a number, in slices that overlap by the frame's width.
 
 Sums skip nulls and are null when the frame holds no non-null value, as SQL's SUM does.
 """
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -153,3 +155,36 @@ def _frames_by_prefix(
             lo_c = F.coalesce(F.col(f"_lc{i}"), F.lit(0))
         sums.append(_null_if_empty(hi_s - lo_s, hi_c - lo_c).cast("long").alias(name))
     return out.select(*df.columns, *sums)
+
+
+def near_value_totals(
+    rows: DataFrame, keys: Sequence[str], value: str, below, above, sums: Sequence[str] = ()
+) -> DataFrame:
+    """Totals over all rows of a key whose ``value`` lies within a range around each value.
+
+    Like a RANGE frame from ``value - below`` to ``value + above``, both included, but for keys of any
+    size, even for a single one. Returns one row per key and distinct value (a decimal or whole number):
+    ``near_rows``, and for each column x of ``sums`` its ``near_x`` (sum) and ``near_x_rows`` (non-null
+    ones). Rows without a value form a range of their own.
+
+    Rows with equal values are added up first. The values are then cut into slices, and those near a
+    border are copied to the next slice, so that every slice is a window of its own.
+    """
+    kind = rows.schema[value].dataType
+    unit = decimal.Decimal(10) ** getattr(kind, "scale", 0)
+    below, above = (int(decimal.Decimal(str(x)) * unit) for x in (below, above))
+    span = max(1, below + above)
+    totals = [F.count(F.lit(1)).alias("near_rows")]
+    for name in sums:
+        totals += [F.sum(name).alias(f"near_{name}"), F.count(name).alias(f"near_{name}_rows")]
+    at = (F.col(value) * F.lit(unit)).cast("long")
+    # A slice is named by the smallest value in it.
+    place = lambda shift: F.col("_at") + shift - F.pmod(F.col("_at") + shift, F.lit(span))
+    sliced = (
+        rows.groupBy(*keys, value).agg(*totals).withColumn("_at", at).withColumn("_own", place(0))
+        .withColumn("_slice", F.explode_outer(F.sequence(place(-above), place(below), F.lit(span))))
+    )
+    frame = Window.partitionBy(*keys, "_slice").orderBy("_at").rangeBetween(-below, above)
+    names = [name for name in sliced.columns if name.startswith("near_")]
+    around = sliced.select(*keys, value, "_own", "_slice", *(F.sum(x).over(frame).alias(x) for x in names))
+    return around.where(F.col("_own").eqNullSafe(F.col("_slice"))).select(*keys, value, *names)

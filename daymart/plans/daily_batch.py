@@ -7,13 +7,15 @@ running the same day again after a failure resumes at the first step without a m
 Layout under ``base`` (a folder on shared storage that stays the same from day to day):
 
 * ``orders``        - received order rows, partitioned by dt
-* ``order_state``   - latest state of every order, partitioned by first day
 * ``user_daily``    - per-user daily order mart, partitioned by dt
 * ``reports/<name>``- daily reports, partitioned by dt
+
+The latest state of every order is a catalog table named for ``base`` (see ``state_table``).
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +25,10 @@ from pyspark.sql.utils import AnalysisException
 from daymart.plans.entries import organic_entry_counts
 from daymart.plans.joins import city_daily_order_report
 from daymart.plans.merchants import merchant_first_signing
+from daymart.plans.order_state import merge_into_state
 from daymart.plans.orders import merchant_order_totals
 from daymart.plans.payments import payment_method_daily_summary
-from daymart.plans.tables import (
-    merge_into_state,
-    read_user_daily_mart,
-    write_user_daily_mart,
-)
+from daymart.plans.tables import read_user_daily_mart, write_user_daily_mart
 from daymart.session import fresh_dir
 from daymart.sources.partitioned import write_partitioned
 from daymart.sources.warehouse import read_table
@@ -47,6 +46,11 @@ STEPS = (
 )
 
 
+def state_table(base: str) -> str:
+    """The catalog table with the latest state of every order that runs into ``base`` received."""
+    return f"order_state_{hashlib.sha256(base.encode()).hexdigest()[:12]}"
+
+
 def _marker(base: str, day: str, step: str) -> str:
     return f"{base}/_runs/{day}/{step}"
 
@@ -69,7 +73,7 @@ def backfill(spark: SparkSession, root: str, base: str, day: str) -> None:
     The daily run needs them: an order sent again on ``day`` is not a new one."""
     earlier = read_table(spark, root, "order_facts").where(F.col("dt") < day)
     write_partitioned(earlier, f"{base}/orders")
-    merge_into_state(spark, f"{base}/order_state", earlier)
+    merge_into_state(spark, state_table(base), earlier)
 
 
 def order_count_check(mart: DataFrame, upstream: DataFrame) -> DataFrame:
@@ -105,8 +109,9 @@ def daily_batch(
         return spark.read.schema(orders_src.schema).parquet(orders_path).select(*orders_src.columns)
 
     def merge_state() -> int:
-        merge_into_state(spark, f"{base}/order_state", received().where(F.col("dt") == day))
-        return spark.read.parquet(f"{base}/order_state").count()
+        rows = received().where(F.col("dt") == day)
+        merge_into_state(spark, state_table(base), rows)
+        return rows.select("order_id").distinct().count()
 
     def user_mart() -> int:
         write_user_daily_mart(received().where(F.col("dt") <= day), f"{base}/user_daily", [day])

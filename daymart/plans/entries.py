@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymart.functions.json_paths import json_object_text, json_scalar, json_text
 from daymart.functions.scalars import to_bigint_or_null
+from daymart.session import fresh_dir
+from daymart.sources.partitioned import write_partitioned
+from daymart.sources.schemas import ENTRY_EVENTS
 from daymart.sources.warehouse import read_table
 
 LISTING_CODES = ("b_Tq7Lwx", "b_Zr2Pna")
@@ -207,3 +210,41 @@ FROM a
 
 def run_entry_json_scalar(spark: SparkSession, root: str) -> DataFrame:
     return entry_json_scalar(read_table(spark, root, "entry_events"))
+
+
+def peak_days(order_facts: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` days with the most orders: ``dt`` and ``orders``; the earlier day first where they are equal."""
+    placed = order_facts.groupBy("order_id").agg(F.min("dt").alias("dt")).groupBy("dt").agg(F.count("*").alias("orders"))
+    order = Window.orderBy(F.desc("orders"), "dt")
+    return placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).select("dt", "orders")
+
+
+def entries_of_days(entry_log: DataFrame, days: DataFrame) -> DataFrame:
+    """Entries per day and entry code, and their share of the day, for the ``days`` (``dt``, ``orders``).
+
+    ``entry_log`` is partitioned by ``dt``. The days are few and sent to every task, and Spark reads only
+    their partitions.
+    """
+    per_code = (
+        entry_log.join(F.broadcast(days), "dt").groupBy("dt", "orders", "entry_event_id")
+        .agg(F.count_distinct("log_id").alias("entries"))
+    )
+    share = F.col("entries") / F.sum("entries").over(Window.partitionBy("dt"))
+    return per_code.select("dt", "entry_event_id", "orders", "entries", share.alias("share"))
+
+
+PEAK_DAY_ENTRIES_SQL = """
+WITH placed AS (SELECT order_id, min(dt) AS dt FROM order_facts GROUP BY order_id),
+days AS (SELECT dt, count(*) AS orders FROM placed GROUP BY dt ORDER BY orders DESC, dt LIMIT 5)
+SELECT dt, entry_event_id, any_value(orders) AS orders, count(DISTINCT log_id) AS entries,
+       count(DISTINCT log_id) / sum(count(DISTINCT log_id)) OVER (PARTITION BY dt) AS share
+FROM entry_events JOIN days USING (dt) GROUP BY dt, entry_event_id
+"""
+
+
+def run_peak_day_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Store the entry log by day, then report the five busiest order days from it."""
+    path = f"{fresh_dir(spark, 'entry-log')}/entry_events"
+    write_partitioned(read_table(spark, root, "entry_events"), path, mode="replace_all")
+    log = spark.read.schema(ENTRY_EVENTS).parquet(path)
+    return entries_of_days(log, peak_days(read_table(spark, root, "order_facts")))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daymart.functions.dates import day_key_to_date
 from daymart.operators.dedup import orders_as_placed, orders_dated_between
 from daymart.operators.joins import skew_join
 from daymart.operators.ranking import Outputs, ranked
 from daymart.plans import sql
-from daymart.session import fresh_dir
-from daymart.sources.partitioned import write_partitioned
+from daymart.session import fresh_name
+from daymart.sources.versioned import create_versioned, partition_keys, replace_partitions
 from daymart.sources.warehouse import read_table
 
 SNAPSHOT_VALUES = ["poi_name", "city_id", "geohash", "first_signed_at", "online_status"]
@@ -308,11 +311,25 @@ FROM p FULL JOIN o USING (dt, poi_id) FULL JOIN e USING (dt, poi_id) FULL JOIN r
 """
 
 
+def rebuild_merchant_mart(
+    table: str, sources: Sequence[DataFrame], days: list[str] | None = None
+) -> None:
+    """Build ``days`` (or all) of the mart table ``table``, which is made if missing, from ``sources``: the
+    tables that ``merchant_daily_mart`` takes, in its order.
+
+    Only the partitions of these days are replaced. A day without rows in any source ends up empty.
+    """
+    spark = sources[0].sparkSession
+    create_versioned(spark, table, T.StructType.fromDDL(MERCHANT_MART))
+    columns = spark.table(table).columns
+    replace_partitions(merchant_daily_mart(*sources, days=days).select(*columns), table, days or partition_keys(spark, table))
+
+
 def run_merchant_daily_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Build the mart for all days in a new folder, partitioned by day, and read it back."""
+    """Build the mart of all days in a new table partitioned by day."""
     names = ("poi_daily", "order_facts", "entry_events", "poi_reviews")
-    path = f"{fresh_dir(spark, 'merchant-mart')}/mart"
-    write_partitioned(merchant_daily_mart(*(read_table(spark, root, name) for name in names)), path)
-    return spark.read.schema(MERCHANT_MART).parquet(path).select(
+    table = fresh_name("merchant_mart")
+    rebuild_merchant_mart(table, [read_table(spark, root, name) for name in names])
+    return spark.table(table).select(
         "dt", "poi_id", "city_id", "orders", "revenue", "entries", "reviews", "rating_avg"
     )

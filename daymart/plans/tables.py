@@ -1,19 +1,17 @@
-"""Table-building jobs: the user daily mart, the latest order state, partition rewrites and
-partitioned scans. Each writes Parquet under a folder it is given and reads the result back."""
+"""Table-building jobs: the user daily mart, partition rewrites and partitioned scans. Each writes
+Parquet under a folder it is given and reads the result back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from daymart.functions.dates import day_key_to_date, day_keys
 from daymart.operators.dedup import orders_as_placed, orders_dated_between
 from daymart.plans import sql
 from daymart.session import fresh_dir
-from daymart.sources.partitioned import is_missing, write_partitioned
-from daymart.sources.schemas import ENTRY_EVENTS, ORDER_FACTS, USER_DAILY_ORDERS
+from daymart.sources.partitioned import write_partitioned
+from daymart.sources.schemas import ENTRY_EVENTS, USER_DAILY_ORDERS
 from daymart.sources.warehouse import read_table
 
 
@@ -54,135 +52,6 @@ FROM orders_as_placed WHERE user_id IS NOT NULL GROUP BY user_id, dt
 """
 
 
-# --- latest order state -------------------------------------------------------------------
-
-STATE_COLUMNS = [
-    "order_id", "poi_id", "user_id", "city_id", "original_price", "actual_pay",
-    "order_status", "submitted_at",
-]
-_FINAL = ("delivered", "cancelled")
-
-
-def _pick_latest(candidates: DataFrame) -> DataFrame:
-    """Per order: the row with the greatest day, a final status before others, then the
-    smallest status; ``first_dt`` is the smallest day seen."""
-    status = F.col("order_status")
-    final = F.lower(F.trim(status)).isin(*_FINAL)
-    rank_key = F.struct(-F.col("dt").cast("int"), ~final, status)
-    chosen = F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]], F.col("dt").alias("last_dt"))
-    picked = candidates.groupBy("order_id").agg(
-        F.min_by(chosen, rank_key).alias("_row"), F.min("first_dt").alias("first_dt")
-    )
-    return picked.select("order_id", "_row.*", "first_dt")
-
-
-def _as_candidates(rows: DataFrame) -> DataFrame:
-    return rows.select(*STATE_COLUMNS, "dt", F.col("dt").alias("first_dt"))
-
-
-def merge_into_state(spark: SparkSession, state_path: str, incoming: DataFrame) -> None:
-    """Upsert order rows (one or more days) into the state table at ``state_path``.
-
-    The state is partitioned by ``first_dt``, which an order keeps for life. Only partitions
-    holding an incoming order (or receiving a new one) are rewritten: their rows and the
-    incoming rows are reduced per order, staged in a new folder, then written over exactly
-    those partitions. Merging the same day again gives the same state.
-    """
-    state_schema = _state_schema()
-    try:
-        existing = spark.read.schema(state_schema).parquet(state_path)
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        # No state yet: every incoming order is new, so the reduced rows are the state.
-        write_partitioned(_pick_latest(_as_candidates(incoming)), state_path, ["first_dt"])
-        return
-    keys = incoming.select("order_id").distinct()
-    touched = existing.join(keys, "order_id", "left_semi").select("first_dt").distinct()
-    arriving = incoming.groupBy("order_id").agg(F.min("dt").alias("first_dt")).select("first_dt")
-    parts = [r[0] for r in touched.union(arriving).distinct().collect()]
-    old = existing.where(F.col("first_dt").isin(*parts)).select(
-        *STATE_COLUMNS, F.col("last_dt").alias("dt"), "first_dt"
-    )
-    merged = _pick_latest(old.unionByName(_as_candidates(incoming)))
-    staging = fresh_dir(spark, "order-state-staging")
-    merged.write.parquet(staging)
-    staged = spark.read.schema(state_schema).parquet(staging)
-    write_partitioned(staged, state_path, ["first_dt"], rebuilt=parts)
-
-
-def _state_schema() -> T.StructType:
-    fields = [f for f in ORDER_FACTS.fields if f.name in STATE_COLUMNS]
-    return T.StructType(
-        fields + [T.StructField("last_dt", T.StringType()), T.StructField("first_dt", T.StringType())]
-    )
-
-
-def read_order_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The clean latest-state view: status trimmed and lower-cased."""
-    s = spark.read.schema(_state_schema()).parquet(state_path)
-    return s.select(
-        *[c for c in STATE_COLUMNS if c != "order_status" and c != "submitted_at"],
-        F.lower(F.trim(F.col("order_status"))).alias("order_status"),
-        "submitted_at",
-        "first_dt",
-        "last_dt",
-    ).select(
-        "order_id", "poi_id", "user_id", "city_id", "original_price", "actual_pay",
-        "order_status", "submitted_at", "first_dt", "last_dt",
-    )
-
-
-def run_order_latest_state(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill: all days merged as one batch (the pick is by day, so this equals merging the
-    days one by one), then the latest day merged again, which changes nothing."""
-    order_facts = read_table(spark, root, "order_facts")
-    state = f"{fresh_dir(spark, 'order-state')}/state"
-    merge_into_state(spark, state, order_facts)
-    last_day = order_facts.agg(F.max("dt")).first()[0]
-    merge_into_state(spark, state, order_facts.where(F.col("dt") == last_day))
-    return read_order_state(spark, state)
-
-
-def run_order_state_day_merge(spark: SparkSession, root: str, day: str = "20231115") -> DataFrame:
-    """Daily upkeep: the state is built from the days before ``day``, then only ``day`` is
-    merged into it. The result is the latest state as of ``day``."""
-    order_facts = read_table(spark, root, "order_facts")
-    state = f"{fresh_dir(spark, 'order-state')}/state"
-    merge_into_state(spark, state, order_facts.where(F.col("dt") < day))
-    merge_into_state(spark, state, order_facts.where(F.col("dt") == day))
-    return read_order_state(spark, state)
-
-
-ORDER_LATEST_STATE_SQL = """
-WITH ranked AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY order_id
-        ORDER BY dt DESC, (lower(trim(order_status)) IN ('delivered', 'cancelled')) DESC,
-                 order_status) AS rn,
-        min(dt) OVER (PARTITION BY order_id) AS first_dt
-    FROM order_facts
-)
-SELECT order_id, poi_id, user_id, city_id, original_price, actual_pay,
-       lower(trim(order_status)) AS order_status, submitted_at, first_dt, dt AS last_dt
-FROM ranked WHERE rn = 1
-"""
-
-ORDER_STATE_DAY_MERGE_SQL = """
-WITH ranked AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY order_id
-        ORDER BY dt DESC, (lower(trim(order_status)) IN ('delivered', 'cancelled')) DESC,
-                 order_status) AS rn,
-        min(dt) OVER (PARTITION BY order_id) AS first_dt
-    FROM order_facts WHERE dt <= '20231115'
-)
-SELECT order_id, poi_id, user_id, city_id, original_price, actual_pay,
-       lower(trim(order_status)) AS order_status, submitted_at, first_dt, dt AS last_dt
-FROM ranked WHERE rn = 1
-"""
-
-
 # --- partition rewrites and scans ----------------------------------------------------------
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymart.functions.json_paths import json_text
-from daymart.plans import daily_batch, layouts, tables
+from daymart.plans import daily_batch, layouts, order_state
 from daymart.plans.joins import city_daily_order_report
 from daymart.sources.catalog import save_bucketed
 from daymart.sources.partitioned import write_partitioned
@@ -21,12 +21,12 @@ def test_a_rebuilt_day_without_rows_is_emptied(spark, tmp_path):
     assert sorted(row["dt"] for row in spark.read.parquet(path).collect()) == ["b", "c"]
 
 
-def test_days_merged_out_of_order_keep_one_row_per_order(spark, small_root, tmp_path):
+def test_days_merged_out_of_order_keep_one_row_per_order(spark, small_root):
     orders = read_table(spark, small_root, "order_facts").where(F.col("dt").between("20231101", "20231104"))
     for name, days in (("late", (3, 1, 4, 2)), ("ordered", (1, 2, 3, 4))):
         for day in days:
-            tables.merge_into_state(spark, f"{tmp_path}/{name}", orders.where(F.col("dt") == f"2023110{day}"))
-    late, ordered = (tables.read_order_state(spark, f"{tmp_path}/{x}") for x in ("late", "ordered"))
+            order_state.merge_into_state(spark, f"{name}_state", orders.where(F.col("dt") == f"2023110{day}"))
+    late, ordered = (order_state.read_order_state(spark, f"{x}_state") for x in ("late", "ordered"))
     assert late.count() == late.select("order_id").distinct().count()
     assert late.exceptAll(ordered).count() == ordered.exceptAll(late).count() == 0
 
@@ -48,8 +48,9 @@ def test_scheduled_run_resumes_with_the_full_history(spark, small_root, tmp_path
 
 def test_malformed_json_gives_null(spark):
     texts = ['{"a": 1}', '{"a": 1} junk', '{"a": 1}}', "{'a': 1}", '{"a": 1', "", None]
+    texts += ['{"a":1}] [2', '{"a":1}],[2', '{"a":1}},{"b":2', '{"a":1},{"a":2}', '{"a":1},"b":2', '{"a":1}}{', "[1", "1]"]
     rows = spark.createDataFrame([(text,) for text in texts], "doc string")
-    assert [row[0] for row in rows.select(json_text(F.col("doc"), "$.a")).collect()] == ["1"] + [None] * 6
+    assert [row[0] for row in rows.select(json_text(F.col("doc"), "$.a")).collect()] == ["1"] + [None] * 14
 
 
 def test_merchants_stay_together_and_in_order(spark, small_root):

@@ -18,12 +18,8 @@ from daymart.sources.formats import FORMATS, read_as, store_as
 from daymart.sources.loads import load_day, read_partitioned
 from daymart.sources.schemas import ORDER_FACTS
 from daymart.plans.storage import bucketed_join_report, create_city_ref, text_round_trip
-from daymart.plans.tables import (
-    merge_into_state,
-    read_order_state,
-    rewrite_summary_days,
-    run_day_partition_scan,
-)
+from daymart.plans.order_state import merge_into_state, read_order_state
+from daymart.plans.tables import rewrite_summary_days, run_day_partition_scan
 
 UTC = dt.timezone.utc
 
@@ -108,9 +104,9 @@ def test_latest_state_merged_day_by_day_equals_one_batch(spark):
         _order(3, "20231102", "cancelled"),
     ]
     orders = _orders(spark, rows)
-    one = f"{fresh_dir(spark, 'test-state')}/s"
+    one = fresh_name("state")
     merge_into_state(spark, one, orders)
-    daily = f"{fresh_dir(spark, 'test-state')}/s"
+    daily = fresh_name("state")
     for day in ["20231101", "20231102", "20231103", "20231103"]:
         merge_into_state(spark, daily, orders.where(F.col("dt") == day))
     a = sorted(read_order_state(spark, one).collect())
