@@ -32,6 +32,8 @@ MAP_BITS = 26
 #: Phrases in one trie. More phrases fill several tries, each of which takes a scan of its own.
 TRIE_PHRASES = 1_000_000
 END = "."
+#: Children up to which a trie node is placed together with others.
+SMALL_FAMILY = 16
 
 
 @dataclass
@@ -176,7 +178,7 @@ class Trie:
         free[0] = False  # the root
         base, slot = np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)
         at, top, before = 1, 1, widest
-        for family in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
+        for family in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > SMALL_FAMILY)]:
             start, size = starts[family], sizes[family]
             wanted = code[start : start + size] - code[start]
             if size > widest // 16:
@@ -187,7 +189,7 @@ class Trie:
                 if at + 64 + widest > len(free):
                     free = np.concatenate([free, np.ones(len(free), bool)])
                 tries = at + np.flatnonzero(free[at : at + 64])
-                for part in (wanted[:8], wanted):
+                for part in (wanted[1:3], wanted[3:8], wanted[8:]):
                     tries = tries[free[tries[:, None] + part].all(1)]
                 if len(tries):
                     break
@@ -197,6 +199,23 @@ class Trie:
             free[first + wanted] = False
             slot[1 + start : 1 + start + size] = first + wanted
             top = max(top, first + int(wanted[-1]) + 1)
+        # There are many small families. They try places at random, all of one size at once.
+        rng = np.random.default_rng(1)
+        for size in range(SMALL_FAMILY, 1, -1):
+            waiting = starts[sizes == size]
+            while len(waiting):
+                places = rng.choice(np.flatnonzero(free[: len(free) - widest]), len(waiting))
+                slots = places[:, None] + code[waiting[:, None] + np.arange(size)] - code[waiting][:, None]
+                fits = np.flatnonzero(free[slots].all(1))
+                owner = np.full(len(free), -1)
+                owner[slots[fits]] = fits[:, None]
+                fits = fits[(owner[slots[fits]] == fits[:, None]).all(1)]
+                base[parent[waiting[fits]]] = places[fits] - code[waiting[fits]]
+                slot[1 + waiting[fits][:, None] + np.arange(size)] = slots[fits]
+                free[slots[fits]] = False
+                if len(fits) < len(waiting) / 8:
+                    free = np.concatenate([free, np.ones(len(free), bool)])
+                waiting = np.delete(waiting, fits)
         # A single child fits into any free slot.
         single = starts[sizes == 1]
         places = np.flatnonzero(free)[: len(single)]
