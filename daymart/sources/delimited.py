@@ -28,6 +28,32 @@ class TextFormat:
     separator: str = TAB
     null_marker: str = NULL_MARKER
     timestamp_pattern: str = TIMESTAMP_TEXT
+    #: With ``escaped``, tabs, line feeds, carriage returns and backslashes in texts are written as ``\t``,
+    #: ``\n``, ``\r`` and ``\\``. Every row can then be written, and a text ``\N`` is told from null.
+    escaped: bool = False
+
+
+_ESCAPES = (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def escape_text(text: Column) -> Column:
+    """``text`` without separators and line breaks; see ``TextFormat.escaped``."""
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for plain, written in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def unescape_text(text: Column) -> Column:
+    """The text that ``escape_text`` was given."""
+    def restore(part: Column) -> Column:
+        for plain, written in _ESCAPES:
+            part = F.replace(part, F.lit(written), F.lit(plain))
+        return part
+
+    # Between escaped backslashes, every backslash left over starts another escape.
+    parts = F.transform(F.split(text, r"\\\\", -1), restore)
+    return F.when(text.contains("\\"), F.array_join(parts, "\\")).otherwise(text)
 
 
 def _field_text(col: Column, dtype: T.DataType, fmt: TextFormat) -> Column:
@@ -35,12 +61,18 @@ def _field_text(col: Column, dtype: T.DataType, fmt: TextFormat) -> Column:
         return instant_to_utc_text(col, fmt.timestamp_pattern)
     if isinstance(dtype, T.DateType):
         return F.date_format(col, "yyyy-MM-dd")
+    if fmt.escaped and isinstance(dtype, T.StringType):
+        return escape_text(col)
     return col.cast("string")
 
 
 def _parse_field(text: Column, dtype: T.DataType, fmt: TextFormat) -> Column:
     if isinstance(dtype, T.StringType):
-        return text
+        return unescape_text(text) if fmt.escaped else text
+    if isinstance(dtype, T.DecimalType):
+        # A cast alone would round what does not fit the column, such as 10.005 to 10.01.
+        exact = text.try_cast(T.DecimalType(38, 38 - dtype.precision + dtype.scale))
+        return F.when(exact == text.try_cast(dtype), text.try_cast(dtype))
     if isinstance(dtype, T.TimestampType):
         return utc_text_to_instant(text, fmt.timestamp_pattern)
     if isinstance(dtype, T.DateType):
