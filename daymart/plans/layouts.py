@@ -3,31 +3,45 @@ merchant kept together. Each job writes the files under a new folder and reads t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from daymart.plans.ordering import ORDER_COLUMNS, positions_by_price
+from daymart.plans.ordering import ORDER_COLUMNS
 from daymart.session import fresh_dir, shuffle_partitions
 from daymart.sources.layout import cluster_by, distribute_by, distribute_sort_by, sort_within
 from daymart.sources.layout import write_layout
 from daymart.sources.schemas import ORDER_FACTS
 from daymart.sources.warehouse import read_table
 
-POSITIONED = "pos bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_FACTS.fields)
-
-
 def write_globally_sorted(order_facts: DataFrame, path: str) -> None:
-    """All rows by price from highest with their positions, written so file i holds the i-th
-    contiguous run of positions in order (a range shuffle on the position, then a local sort)."""
-    positioned = positions_by_price(order_facts)
+    """Write all rows by price from highest: each file continues where the one before it ends."""
+    by_price = [F.desc_nulls_last("original_price"), "order_id", "dt", "order_status"]
     n = shuffle_partitions(order_facts.sparkSession)
-    write_layout(positioned.repartitionByRange(n, "pos").sortWithinPartitions("pos"), path)
+    write_layout(order_facts.repartitionByRange(n, *by_price).sortWithinPartitions(*by_price), path)
+
+
+def read_positioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Files that were written in a total order, with ``pos``, each row's place in it (from 1).
+
+    A row's place in its file is known when it is read, so only the files' sizes need to be added up:
+    one number for each file, counted without reading any column.
+    """
+    rows = spark.read.schema(schema).parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    # Spark fills file numbers up to five digits; longer names have higher numbers.
+    order = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_file").agg(F.count("*").alias("_rows"))
+    starts = sizes.select("_file", F.coalesce(F.sum("_rows").over(order), F.lit(0)).alias("_before"))
+    pos = (F.col("_before") + F.col("_row") + 1).alias("pos")
+    return rows.join(F.broadcast(starts), "_file").select(pos, *schema.names)
 
 
 def run_orders_global_sort(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "orders-by-price")
     write_globally_sorted(read_table(spark, root, "order_facts"), path)
-    return spark.read.schema(POSITIONED).parquet(path)
+    return read_positioned(spark, path, ORDER_FACTS)
 
 
 ORDERS_GLOBAL_SORT_SQL = """

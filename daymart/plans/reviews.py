@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymart.functions.text import split_words, words
-from daymart.operators.transforms import map_rows, reduce_groups
+from daymart.operators.transforms import map_rows, reduce_and_merge, reduce_groups
 from daymart.sources.warehouse import read_table
 
 
@@ -40,8 +40,11 @@ FROM t
 """
 
 
-def merchant_summary(key: tuple, rows: Iterator[dict]) -> list[tuple]:
-    """User reduce step: one summary row from a merchant's reviews in time order."""
+PART_SUMMARY = "poi_id bigint, reviews bigint, rated bigint, rating_total bigint, first_at timestamp, longest int"
+
+
+def summarize_reviews(key: tuple, rows: Iterator[dict]) -> list[tuple]:
+    """User reduce step: one summary row from consecutive reviews of a merchant in time order."""
     reviews = rated = rating_total = 0
     first_at = None
     longest = None
@@ -52,18 +55,28 @@ def merchant_summary(key: tuple, rows: Iterator[dict]) -> list[tuple]:
         if r["rating"] is not None:
             rated += 1
             rating_total += r["rating"]
-        if r["doctext"] is not None:
-            n = len(r["doctext"])
-            longest = n if longest is None else max(longest, n)
-    return [(key[0], reviews, rated, rating_total / rated if rated else None, first_at, longest)]
+        if r["length"] is not None:
+            longest = max(longest or 0, r["length"])
+    return [(key[0], reviews, rated, rating_total, first_at, longest)]
+
+
+def merge_summaries(key: tuple, parts: Iterator[dict]) -> list[tuple]:
+    """User merge step: a merchant's summary from those of its parts, in time order."""
+    parts = list(parts)
+    reviews, rated, total = (sum(part[x] for part in parts) for x in ("reviews", "rated", "rating_total"))
+    longest = max((part["longest"] for part in parts if part["longest"] is not None), default=None)
+    return [(key[0], reviews, rated, total / rated if rated else None, parts[0]["first_at"], longest)]
 
 
 def merchant_review_reduce(reviews: DataFrame) -> DataFrame:
-    return reduce_groups(
-        reviews.select("poi_id", "created_at", "review_id", "rating", "doctext"),
+    """One summary row per merchant from its reviews in time order. Only the texts' lengths are shuffled."""
+    return reduce_and_merge(
+        reviews.select("poi_id", "created_at", "review_id", "rating", F.char_length("doctext").alias("length")),
         ["poi_id"],
         ["created_at", "review_id"],
-        merchant_summary,
+        summarize_reviews,
+        PART_SUMMARY,
+        merge_summaries,
         "poi_id bigint, reviews bigint, rated bigint, rating_avg double, "
         "first_review_at timestamp, longest_text int",
     )

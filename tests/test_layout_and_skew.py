@@ -13,6 +13,7 @@ from daymart.plans.layouts import file_layout
 from daymart.session import conf_set, fresh_dir
 from daymart.sources.layout import cluster_by, distribute_by, distribute_sort_by, sort_within
 from daymart.sources.layout import write_layout
+from daymart.sources.schemas import ORDER_FACTS
 from daymart.sources.warehouse import read_table
 
 
@@ -52,15 +53,15 @@ def test_sorted_within_and_distributed_layouts(spark, small_root):
                 assert ids == sorted(ids)
 
 
-def test_global_sort_files_hold_consecutive_positions(spark, small_root):
+def test_positions_follow_from_the_sorted_files(spark, small_root):
     path = fresh_dir(spark, "test-global")
     layouts.write_globally_sorted(read_table(spark, small_root, "order_facts"), path)
-    files = _files(spark, path, layouts.POSITIONED)
-    runs = sorted((rows[0].pos, [r.pos for r in rows]) for rows in files.values())
-    expected = 1
-    for _, positions in runs:
-        assert positions == list(range(expected, expected + len(positions)))
-        expected += len(positions)
+    rows = layouts.read_positioned(spark, path, ORDER_FACTS).collect()
+    rows.sort(key=lambda row: row["pos"])
+    assert [row["pos"] for row in rows] == list(range(1, len(rows) + 1))
+    order = [(row["original_price"] is None, -(row["original_price"] or 0), row["order_id"], row["dt"]) for row in rows]
+    assert order == sorted(order)
+    assert len(spark.read.parquet(path).inputFiles()) > 2
 
 
 def test_skew_join_salts_hot_keys_and_equals_plain_join(spark, small_root):

@@ -8,7 +8,16 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from daymart.plans.orders import city_price_percentile_approx
-from daymart.plans.reviews import builtin_word_count, review_token_map, review_word_count
+from daymart.operators.transforms import reduce_groups, reduce_in_parts
+from daymart.plans.reviews import (
+    PART_SUMMARY,
+    builtin_word_count,
+    merchant_review_reduce,
+    merge_summaries,
+    review_token_map,
+    review_word_count,
+    summarize_reviews,
+)
 from daymart.session import fresh_dir
 from daymart.sources.warehouse import read_table
 from daymart.streaming.entries import read_payment_event_counts, start_payment_event_counts
@@ -77,3 +86,24 @@ def test_payment_stream_without_a_match_has_no_counts(spark):
     spark.createDataFrame(other, schema).write.parquet(f"{work}/log")
     start_payment_event_counts(spark, f"{work}/log", work).awaitTermination()
     assert read_payment_event_counts(spark, work).collect() == []
+
+
+def test_a_hot_key_is_reduced_by_several_tasks(spark):
+    """One merchant has half of all reviews; the merged result equals that of a single task."""
+    reviews = spark.range(20_000).select(
+        F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 100).alias("poi_id"),
+        F.timestamp_seconds(F.col("id") * 7919 % 20_011).alias("created_at"), F.col("id").alias("review_id"),
+        F.when(F.col("id") % 3 > 0, F.col("id") % 5 + 1).cast("int").alias("rating"),
+        F.when(F.col("id") % 7 > 0, F.repeat(F.lit("é"), (F.col("id") % 50).cast("int"))).alias("doctext"),
+    )
+    rows = reviews.select("*", F.char_length("doctext").alias("length"))
+    order = ["created_at", "review_id"]
+    parts = reduce_in_parts(rows, ["poi_id"], order, summarize_reviews, PART_SUMMARY, 8).collect()
+    hot = sorted((row["part"], row["first_at"], row["reviews"]) for row in parts if row["poi_id"] == 7)
+    assert len(hot) > 2 and [x[1] for x in hot] == sorted(x[1] for x in hot)
+    names = [column.split()[0] for column in PART_SUMMARY.split(", ")]
+    whole = lambda key, group: merge_summaries(key, iter([dict(zip(names, summarize_reviews(key, group)[0]))]))
+    schema = merchant_review_reduce(reviews).schema
+    alone = sorted(reduce_groups(rows, ["poi_id"], order, whole, schema).collect())
+    merged = reduce_groups(spark.createDataFrame(parts), ["poi_id"], ["part"], merge_summaries, schema)
+    assert sorted(merged.collect()) == alone == sorted(merchant_review_reduce(reviews).collect())
