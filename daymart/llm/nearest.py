@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from daymart.llm.texts import written
 
 SCALE = 256
-#: Components are kept within this range after scaling.
-LARGEST = 1 << 27
 PIVOTS = 128
 QUERIES_PER_GROUP = 2000
 ROWS_PER_TASK = 20_000
@@ -26,12 +24,13 @@ ROWS_PER_TASK = 20_000
 def whole_vectors(table: DataFrame, vector: str = "embedding") -> DataFrame:
     """``vec_id`` and ``vector``: every component x as floor(256 * x).
 
-    Vectors that are null or hold a null or non-finite component are left out, as are null ids.
+    Vectors that are null or hold a null or non-finite component are left out, as are null ids. A
+    component whose whole number does not fit 64 bits is an error.
     """
     odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    scaled = lambda x: F.greatest(
-        F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x.cast("double") * SCALE))
-    ).cast("int")
+    # Floor alone would quietly cut what does not fit.
+    too_large = F.raise_error(F.lit("a vector component does not fit 64 bits")).cast("long")
+    scaled = lambda x: F.when(F.abs(x) >= 2.0**63 / SCALE, too_large).otherwise(F.floor(x.cast("double") * SCALE))
     kept = table.where(F.col(vector).isNotNull() & F.col("vec_id").isNotNull() & ~F.exists(vector, odd))
     return kept.select(F.col("vec_id").cast("long"), F.transform(vector, scaled).alias("vector"))
 
@@ -58,7 +57,7 @@ def assign_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             columns = [*batch.columns, pa.array(cell.astype(np.int32)), pa.array(distance)]
             yield pa.record_batch(columns, ["vec_id", "vector", "cell", "distance"])
 
-    return vectors.mapInArrow(run, "vec_id long, vector array<int>, cell int, distance double")
+    return vectors.mapInArrow(run, "vec_id long, vector array<long>, cell int, distance double")
 
 
 def needed_members(queries: DataFrame, pivots: np.ndarray, summary: pa.Table, k: int) -> DataFrame:
@@ -106,16 +105,19 @@ def best_scores(
     _, single = np.unique(ids, return_index=True)
     rows, ids = rows[single], ids[single]
     largest = np.abs(queries).max(initial=1) * np.abs(rows).max(initial=1) * max(1, queries.shape[1])
-    kind = float if largest < 2**53 else np.int64  # floats are faster, and exact below this
-    rows, out = rows.astype(kind).T, []
+    # Floats are fastest, and exact below 2**53. Python's integers have no limit.
+    kind = float if largest < 2**53 else np.int64 if largest < 2**63 else object
+    whole = (lambda x: np.frompyfunc(int, 1, 1)(x)) if kind is object else (lambda x: x.astype(kind))
+    rows, out = whole(rows).T, []
     for start in range(0, len(queries), 256):
-        scores = queries[start : start + 256].astype(kind) @ rows
+        scores = whole(queries[start : start + 256]) @ rows
         other = query_ids[start : start + 256, None] != ids
         lowest = np.iinfo(np.int64).min if kind is np.int64 else -np.inf
         scores[~other] = lowest
         bar = np.partition(scores, -k, 1)[:, -k][:, None] if scores.shape[1] > k else lowest
         query, row = np.nonzero((scores >= bar) & other)
-        order = np.lexsort((ids[row], -scores[query, row], query))
+        _, place = np.unique(-scores[query, row], return_inverse=True)
+        order = np.lexsort((ids[row], place, query))
         query, row = query[order], row[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
         out.append((query[rank < k] + start, ids[row[rank < k]], scores[query, row][rank < k].astype(np.int64)))
@@ -129,6 +131,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores go to the smaller
     ``vec_id``, and a query gets fewer rows if there are fewer vectors. Rows that repeat a ``vec_id``
     count as one, with the smallest of their vectors. Missing components of shorter vectors count as 0.
+    Scores are exact for components of any size; one among the best that does not fit 64 bits is an error.
     """
     schema = "query_id long, rank int, vec_id long, score long"
     # Copies would count as several answers in the score that every answer reaches.

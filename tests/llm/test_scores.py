@@ -56,6 +56,21 @@ def test_top_k_of_repeated_rows(spark):
         assert [(row["vec_id"], row["score"]) for row in found] == [(i, scores[i]) for i in best]
 
 
+def test_top_k_of_large_components(spark):
+    """Scores near the limits of doubles and of 64 bits, and one beyond."""
+    schema = "vec_id long, embedding array<double>"
+    top = lambda rows: nearest.top_k(nearest.whole_vectors(spark.createDataFrame(rows, schema)), F.col("vec_id") == 0)
+    rows = [(0, [6e5, 1.0]), (1, [6e5, 1.0]), (2, [9e5, 0.0]), (3, [9e5, 1 / 256]), (4, [9e5, -2e12]), (5, [2e8, 3.0])]
+    whole = {i: [math.floor(256 * x) for x in vector] for i, vector in rows}
+    scores = {i: sum(a * b for a, b in zip(whole[0], whole[i])) for i in whole if i}
+    found = {row["vec_id"]: row["score"] for row in top(rows).collect()}
+    assert found == scores
+    with pytest.raises(Exception, match="too large|64 bits"):
+        top([(0, [1e12]), (1, [1e12])]).collect()
+    with pytest.raises(Exception, match="64 bits"):
+        top([(0, [1e30]), (1, [1.0])]).collect()
+
+
 def plain_targets(sizes):
     """Share by weight, stop sources at their limit, and share the rest again until none is above."""
     names = sorted(sizes, key=lambda name: (name is None, (name or "").encode()))
