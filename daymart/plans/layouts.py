@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daymart.plans.ordering import ORDER_COLUMNS
+from daymart.plans.ordering import ORDER_COLUMNS, by_price_desc
 from daymart.session import fresh_dir, shuffle_partitions
 from daymart.sources.layout import cluster_by, distribute_by, distribute_sort_by, sort_within
 from daymart.sources.layout import write_layout
@@ -16,7 +16,7 @@ from daymart.sources.warehouse import read_table
 
 def write_globally_sorted(order_facts: DataFrame, path: str) -> None:
     """Write all rows by price from highest: each file continues where the one before it ends."""
-    by_price = [F.desc_nulls_last("original_price"), "order_id", "dt", "order_status"]
+    by_price = by_price_desc()
     n = shuffle_partitions(order_facts.sparkSession)
     write_layout(order_facts.repartitionByRange(n, *by_price).sortWithinPartitions(*by_price), path)
 

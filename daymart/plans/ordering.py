@@ -120,12 +120,6 @@ def run_order_price_percent_rank(spark: SparkSession, root: str) -> DataFrame:
     return order_price_percent_rank(read_table(spark, root, "order_facts"))
 
 
-def positions_by_price(order_facts: DataFrame) -> DataFrame:
-    """Every row with its 1-based position in the total order by price (range-split)."""
-    out = ranked(order_facts, [], by_price_desc(), Outputs(row_number="pos"))
-    return out.select("pos", *ORDER_COLUMNS)
-
-
 def top_priced_orders(order_facts: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` highest-priced rows with their positions.
 
