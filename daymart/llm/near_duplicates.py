@@ -8,12 +8,13 @@ by aligning their runs near the diagonal.
 from __future__ import annotations
 
 import bisect
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daymart.llm.components import components
@@ -35,6 +36,10 @@ from daymart.llm.texts import (
 RUN_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12
+#: Groups are searched with further members while this share of the pairs compared are alike.
+WORTHWHILE = 0.02
+#: So many members of a group are compared with a text at a time.
+MEMBERS = 16
 
 
 def word_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -191,13 +196,22 @@ def placed_runs(texts: DataFrame) -> DataFrame:
     )
 
 
-def rare_run_pairs(texts: DataFrame) -> DataFrame:
-    """All pairs of texts of different classes that can be alike; ``texts`` holds ``key, class, text``.
+#: Texts that are alike align in this share of their runs together.
+ALIGNED = SIMILARITY / (1 + SIMILARITY)
+
+
+def _first(share: float) -> Column:
+    """Whether a run is among those of which a text must share one, to share ``share`` of its runs."""
+    return F.col("rank") <= F.col("n_runs") - F.ceil(F.col("n_runs") * share - 1e-6) + 1
+
+
+def rare_runs(texts: DataFrame) -> DataFrame:
+    """The rarest runs of each text that other classes have too; ``texts`` holds ``key, class, text``.
 
     Put the runs of all texts in one order, rare ones first. If two texts align in m runs, the first
     of these has m - 1 others behind it in both texts. So texts that are alike share a run among the
     first few of each, near the diagonal. What many unlike texts share, such as a form's wording,
-    comes last in the order and makes no pairs.
+    comes last in the order and is left out here. ``rank`` is a run's place in that order.
     """
     runs = placed_runs(texts)
     # Runs of a single class come before all others and make no pairs, so they are only counted.
@@ -209,24 +223,52 @@ def rare_run_pairs(texts: DataFrame) -> DataFrame:
         "rank",
         F.col("n_runs") - F.count("*").over(of_text) + F.row_number().over(of_text.orderBy("texts", "run")),
     )
-    # Texts that are alike align in this share of their runs together, and of the longer one's runs.
-    both = SIMILARITY / (1 + SIMILARITY)
-    first = lambda share: F.col("rank") <= F.col("n_runs") - F.ceil(F.col("n_runs") * share - 1e-6) + 1
-    ranked = written(ranked.where(first(SIMILARITY)).select("run", "key", "class", "n_runs", "place", "rank"), "rare-runs")
-    short = ranked.where(first(2 * both)).select("run", *(F.col(x).alias(f"short_{x}") for x in ranked.columns[1:]))
-    total = F.col("n_runs") + F.col("short_n_runs")
-    aligned = F.ceil(total * both - 1e-6)
+    return ranked.where(_first(SIMILARITY)).select("run", "key", "class", "n_runs", "place", "rank")
+
+
+def _can_align(ranked: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of texts of different classes that share a run of ``others`` where alike texts would."""
+    others = others.select("run", *(F.col(x).alias(f"other_{x}") for x in ("key", "class", "n_runs", "place", "rank")))
+    total = F.col("n_runs") + F.col("other_n_runs")
+    aligned = F.ceil(total * ALIGNED - 1e-6)
     return distinct_pairs(
-        ranked.join(short, "run")
-        .where(F.col("class") != F.col("short_class"))
-        .where(F.col("short_n_runs").between(F.col("n_runs") * SIMILARITY - 1e-6, F.col("n_runs")))
+        ranked.join(others, "run")
+        .where(F.col("class") != F.col("other_class"))
+        .where(F.least("n_runs", "other_n_runs") >= F.greatest("n_runs", "other_n_runs") * SIMILARITY - 1e-6)
         .where(F.col("rank") <= F.col("n_runs") - aligned + 1)
-        .where(F.col("short_rank") <= F.col("short_n_runs") - aligned + 1)
-        .where(F.abs(F.col("place") - F.col("short_place")) <= total * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6)
-        .select(F.col("key").alias("text_key"), F.col("short_key").alias("other"))
+        .where(F.col("other_rank") <= F.col("other_n_runs") - aligned + 1)
+        .where(F.abs(F.col("place") - F.col("other_place")) <= total * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6)
+        .select(F.col("key").alias("text_key"), F.col("other_key").alias("other"))
     )
 
 
+def in_classes(ranked: DataFrame, found: DataFrame) -> DataFrame:
+    """``ranked`` with the classes that the components ``found`` give its texts now."""
+    now = found.select(F.col("node").alias("key"), "component")
+    return ranked.join(now, "key", "left").withColumn("class", F.coalesce("component", "class")).select(ranked.columns)
+
+
+def group_pairs(ranked: DataFrame, turn: int) -> DataFrame:
+    """Each text with up to ``MEMBERS`` texts of the largest class that has one of its rare runs.
+
+    One member that is alike ties a text to its group. The members are drawn anew each ``turn``. Pairs
+    grow with the runs, whatever the size of a group.
+    """
+    drawn = F.xxhash64("key", F.lit(turn))
+    slots = ranked.groupBy("run", "class", F.pmod(drawn, F.lit(MEMBERS)).alias("slot")).agg(
+        F.count("*").alias("size"), F.min_by(F.struct("key", "class", "n_runs", "place", "rank"), drawn).alias("member")
+    )
+    classes = slots.groupBy("run", "class").agg(F.sum("size").alias("size"), F.collect_list("member").alias("members"))
+    largest = classes.groupBy("run").agg(F.max_by("members", F.struct("size", "class")).alias("members"))
+    return _can_align(ranked, largest.select("run", F.explode("members").alias("member")).select("run", "member.*"))
+
+
+def text_pairs(ranked: DataFrame) -> DataFrame:
+    """All pairs of texts of different classes that can be alike, by their rare runs."""
+    # The shorter text of a pair must align in a larger share of its runs.
+    return _can_align(ranked, ranked.where(_first(2 * ALIGNED)))
+
+
 def aligned_share(first: np.ndarray, second: np.ndarray) -> float:
     """Similarity of two texts: labelled runs that align in order, out of all runs of either.
 
@@ -276,7 +318,8 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
     Documents belong together if their runs of five words are at least 0.8 alike, or if a chain of such
     documents links them; equal texts always do. ``group_id`` is the smallest ``doc_id`` of the group.
     Candidates are compared with the ends of their buckets first, then with the best linked texts until
-    that finds no further link, and then with all texts that share one of their rare runs. A document without words (null, empty or blank) is a group of its own. Each row of the input,
+    that finds no further link. Texts still apart are compared with members of the groups that have their
+    rare runs, and at last with all texts of other groups that do. A document without words (null, empty or blank) is a group of its own. Each row of the input,
     repeated ones included, gives one row.
     """
     sketched = written(sketch(docs), "sketches")
@@ -294,9 +337,20 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
             break
         links, pairs = links.unionByName(more), pairs.unionByName(tried)
         found = components(found.toDF("a", "b").unionByName(more))
+    pairs = pairs.unionByName(tried)
     left = written(texts.join(open_texts(members, found), "key"), "open-texts")
     if not left.isEmpty():
-        pairs = written(rare_run_pairs(left).join(pairs.unionByName(tried), ["a", "b"], "left_anti"), "candidates")
+        ranked = written(rare_runs(left), "rare-runs")
+        for turn in itertools.count():
+            new = written(group_pairs(ranked, turn).join(pairs, ["a", "b"], "left_anti"), "candidates")
+            more = written(compare(new, left), "links")
+            pairs, n_links = pairs.unionByName(new), more.count()
+            if n_links:
+                found = components(found.toDF("a", "b").unionByName(more))
+                ranked = written(in_classes(ranked, found), "rare-runs")
+            if n_links <= WORTHWHILE * new.count():
+                break
+        pairs = written(text_pairs(ranked).join(pairs, ["a", "b"], "left_anti"), "candidates")
         found = components(found.toDF("a", "b").unionByName(written(compare(pairs, left), "links")))
     classes = sketched.join(found, sketched["text_key"] == found["node"], "left").select(
         "doc_id", "text_key", "n_runs", F.coalesce("component", "text_key").alias("class")
