@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daymart.operators.joins import skew_join
 from daymart.plans.entries import entry_detail_null_or_empty
+from daymart.plans.marts import user_spend_ranking
 from daymart.plans.merchants import merchant_first_signing, merchant_top_quintile_revenue
 from daymart.plans.orders import (
     city_price_percentile_approx,
@@ -112,3 +113,13 @@ def test_hot_keys_are_counted_per_day_and_include_null(spark):
     }
     # A share equal to the bound is not over it; row copies count, as they load a task.
     assert got == {("20231101", None): (2, 4, 0.5), ("20231102", 7): (2, 2, 1.0)}
+
+
+def test_users_with_equal_spend_share_their_ranks(spark):
+    spends = {1: "5.00", 2: "9.00", 3: "9.00", 4: None, None: "7.00"}
+    rows = [
+        (order, 1, user, 1, price and decimal.Decimal(price), None, "paid", TS, "20231101")
+        for order, (user, price) in enumerate(spends.items())
+    ]
+    got = sorted(tuple(r)[:1] + tuple(r)[2:] for r in user_spend_ranking(spark.createDataFrame(rows, ORDER_FACTS)).collect())
+    assert got == [(1, 3, 2, 3, 0.5, 1 / 3), (2, 1, 1, 1, 1.0, 2 / 3), (3, 1, 1, 2, 1.0, 2 / 3), (4, 4, 3, 4, 0.25, 0.0)]
