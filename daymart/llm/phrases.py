@@ -3,8 +3,11 @@
 A phrase can only be frequent if its parts are. So three scans find, for growing lengths, the phrases whose
 parts are frequent and which may be so themselves. They count 64-bit hashes, and pass on which hashes are
 frequent in a bit map of fixed size. Neither ever misses a phrase, but both may let one too many through.
-The phrases that remain are put into double-array tries and counted exactly: all words of a slice of texts
-start in the tries at once and go down level by level.
+
+A fourth scan counts the phrases that remain exactly. Most of their occurrences belong to few phrases. These
+are put into a double-array trie, and each task adds up their counts in place: all words of a slice of texts
+start in the trie at once and go down level by level. All other phrases leave the task by name, with their
+count in the slice, and are added up by a shuffle. So the number of phrases is bounded by no memory.
 """
 
 from __future__ import annotations
@@ -29,8 +32,11 @@ SCORE_SCALE = 2_000_000
 TOP = 2000
 #: The bit map of frequent hashes has 2 to this power bits (8 MB).
 MAP_BITS = 26
-#: Phrases in one trie. More phrases fill several tries, each of which takes a scan of its own.
-TRIE_PHRASES = 1_000_000
+#: The trie holds so many phrases at most: the most frequent ones of a sample of about so many words. This
+#: only decides which way a phrase is counted.
+TRIE_PHRASES = 100_000
+SAMPLE_WORDS = 4_000_000
+COUNTS = "lang string, phrase string, n_words int, n long"
 END = "."
 #: Children up to which a trie node is placed together with others.
 SMALL_FAMILY = 16
@@ -130,22 +136,6 @@ def frequent_map(counts: DataFrame, least: int, known: np.ndarray | None = None)
     return out
 
 
-def spelled(docs: DataFrame, known: np.ndarray) -> DataFrame:
-    """``lang``, ``phrase`` and ``n_words`` of all runs of one to four words that ``known`` holds, each once."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-
-    def make(found: Tokens) -> Iterator[pa.RecordBatch]:
-        for size in range(1, LONGEST + 1):
-            keys = found.keys(size)
-            kept = np.flatnonzero(found.whole(size) & has(shared.value, keys))
-            kept = kept[np.unique(keys[kept], return_index=True)[1]]
-            words = [found.distinct.take(pa.array(found.codes[kept + i])) for i in range(size)]
-            columns = [found.langs.take(pa.array(found.lang[kept])), pc.binary_join_element_wise(*words, " ")]
-            yield pa.record_batch([*columns, pa.array(np.full(len(kept), size, np.int32))], ["lang", "phrase", "n_words"])
-
-    return scan(docs, make, "lang string, phrase string, n_words int").distinct()
-
-
 class Trie:
     """A double-array trie over sequences of codes (from 1), for steps of many states at once.
 
@@ -232,64 +222,92 @@ class Trie:
         return np.where((codes > 0) & (to > 0) & (self.check[to] == states), to, -1)
 
 
-def trie_counts(docs: DataFrame, phrases: pa.Table) -> DataFrame:
-    """``id`` and ``n``, the occurrences of each of ``phrases`` (``id, lang, phrase``) within pieces."""
-    words = pc.split_pattern(phrases["phrase"].combine_chunks(), " ")
-    sizes = pc.list_value_length(words).to_numpy()
-    coded = words.flatten().dictionary_encode()
-    langs = phrases["lang"].combine_chunks().dictionary_encode()
-    # The first step goes by language, so that all languages share a trie.
-    sequences = np.zeros((len(phrases), LONGEST + 1), np.int64)
-    sequences[:, 0] = langs.indices.to_numpy() + 1
-    sequences[:, 1:][np.arange(LONGEST) < sizes[:, None]] = coded.indices.to_numpy() + 1
-    ids = phrases["id"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast((Trie(sequences), coded.dictionary, langs.dictionary, ids))
+class PhraseTrie:
+    """Counts its phrases (a table of ``lang, phrase``) over many slices of texts."""
+
+    def __init__(self, phrases: pa.Table) -> None:
+        self.phrases = phrases.combine_chunks()
+        words = pc.split_pattern(self.phrases["phrase"].combine_chunks(), " ")
+        coded = words.flatten().dictionary_encode()
+        langs = self.phrases["lang"].combine_chunks().dictionary_encode()
+        # The first step goes by language, so that all languages share a trie.
+        sequences = np.zeros((len(phrases), LONGEST + 1), np.int64)
+        sequences[:, 0] = langs.indices.to_numpy() + 1
+        sizes = pc.list_value_length(words).to_numpy()
+        sequences[:, 1:][np.arange(LONGEST) < sizes[:, None]] = coded.indices.to_numpy() + 1
+        self.trie, self.words, self.langs, self.sizes = Trie(sequences), coded.dictionary, langs.dictionary, sizes
+
+    def count(self, found: Tokens, known: np.ndarray, total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Add the occurrences of the trie's phrases to ``total``; yields the counts of all other runs of one
+        to four words that the map ``known`` holds with all runs that they begin with."""
+        code_of = lambda values, held: pc.fill_null(pc.index_in(values, value_set=held), -1).to_numpy(zero_copy_only=False) + 1
+        codes, slots = code_of(found.distinct, self.words)[found.codes], len(self.trie.check)
+        at = np.arange(len(codes))
+        # Equal runs share a number: their state in the trie, or one from ``slots`` on.
+        runs = self.trie.step(np.zeros(len(found.langs), np.int64), code_of(found.langs, self.langs))
+        runs = np.where(runs < 0, slots + np.arange(len(runs)), runs)[found.lang]
+        for size in range(1, LONGEST + 1):
+            held = found.whole(size) & has(known, found.keys(size))
+            kept = np.append(held, np.zeros(len(codes) - len(held), bool))[at]
+            at, runs = at[kept], runs[kept]
+            last = at + size - 1
+            states = self.trie.step(np.where(runs < slots, runs, 0), np.where(runs < slots, codes[last], 0))
+            ends = np.where(states < 0, -1, self.trie.ends[states])
+            total += np.bincount(ends[ends >= 0], minlength=len(total))
+            other = np.flatnonzero(ends < 0)
+            longer = runs[other] * len(found.distinct) + found.codes[last[other]]
+            _, first, number, n = np.unique(longer, return_index=True, return_inverse=True, return_counts=True)
+            states[other] = slots + number
+            runs, first = states, at[other[first]]
+            words = [found.distinct.take(pa.array(found.codes[first + i])) for i in range(size)]
+            yield self._rows(found.langs.take(pa.array(found.lang[first])), pc.binary_join_element_wise(*words, " "), np.full(len(n), size), n)
+
+    def totals(self, total: np.ndarray) -> pa.RecordBatch:
+        """The phrases that were met, with their counts."""
+        seen = np.flatnonzero(total)
+        met = self.phrases.take(pa.array(seen))
+        return self._rows(met["lang"].combine_chunks(), met["phrase"].combine_chunks(), self.sizes[seen], total[seen])
+
+    def _rows(self, langs: pa.Array, phrases: pa.Array, sizes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([langs, phrases, pa.array(sizes.astype(np.int32)), pa.array(n)], ["lang", "phrase", "n_words", "n"])
+
+
+def phrase_counts(docs: DataFrame, known: np.ndarray, common: pa.Table) -> DataFrame:
+    """``lang, phrase, n_words, n``: exact counts of the runs of one to four words that ``known`` holds.
+
+    The phrases ``common`` are counted in a trie, which changes nothing but the speed.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((known, PhraseTrie(common)))
     short_batches(docs)
 
-    def code_of(values: pa.Array, known: pa.Array) -> np.ndarray:
-        return pc.fill_null(pc.index_in(values, value_set=known), -1).to_numpy(zero_copy_only=False) + 1
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, known, langs, ids = shared.value
-        total = np.zeros(len(ids) + 1, np.int64)
+        known, trie = shared.value
+        total = np.zeros(len(trie.phrases), np.int64)
         for batch in slices(batches):
-            found = tokens(batch)
-            codes = code_of(found.distinct, known)[found.codes]
-            at = np.arange(len(codes))
-            states = trie.step(np.zeros(len(codes), np.int64), code_of(found.langs, langs)[found.lang])
-            for level in range(LONGEST):
-                at, states = at[states >= 0], states[states >= 0]
-                inside = at + level < len(codes)
-                at, states = at[inside], states[inside]
-                states = trie.step(states, codes[at + level])
-                total += np.bincount(trie.ends[states[states >= 0]] + 1, minlength=len(total))
-        seen = np.flatnonzero(total[1:])
-        yield pa.record_batch([pa.array(ids[seen]), pa.array(total[1:][seen])], ["id", "n"])
-
-    return docs.select("text", "lang").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+            yield from trie.count(tokens(batch), known, total)
+        yield trie.totals(total)
+
+    return docs.select("text", "lang").mapInArrow(run, COUNTS).groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
+
+
+def common_phrases(docs: DataFrame, known: np.ndarray, words: int) -> pa.Table:
+    """The most frequent phrases in a sample of ``docs``, which have so many ``words``."""
+    sample = docs.sample(min(1.0, SAMPLE_WORDS / max(1, words)), seed=1)
+    nothing = pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string())})
+    counts = phrase_counts(sample, known, nothing)
+    return counts.orderBy(F.desc("n"), "n_words").limit(TRIE_PHRASES).select("lang", "phrase").toArrow()
 
 
 def frequent_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, n_words, n``: all runs of one to four words with at least ``least`` occurrences.
 
-    ``words`` holds the counts of single words by hash.
+    ``words`` holds the counts of single words by hash, and of all words of each language.
     """
     known = frequent_map(words, least)
     known = frequent_map(hash_counts(docs, (2,), known, 1), least, known)
     known = frequent_map(hash_counts(docs, (3, 4), known, 2), least, known)
-    found = written(spelled(docs, known).withColumn("id", F.monotonically_increasing_id()), "phrases")
-    tries = -(-found.count() // TRIE_PHRASES)
-    part = F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(1, tries)))
-    counts = None
-    for i in range(tries):
-        table = found.where(part == i).select("id", "lang", "phrase").toArrow()
-        if len(table):
-            more = trie_counts(docs, table)
-            counts = more if counts is None else counts.unionByName(more)
-    if counts is None:
-        return found.selectExpr("lang", "phrase", "n_words", "id as n")
-    kept = counts.where(F.col("n") >= least)
-    return written(found.join(kept, "id").select("lang", "phrase", "n_words", "n"), "phrase-counts")
+    common = common_phrases(docs, known, words.where("lang is not null").agg(F.sum("n")).first()[0] or 0)
+    return written(phrase_counts(docs, known, common).where(F.col("n") >= least), "phrase-counts")
 
 
 def scored(counts: DataFrame) -> DataFrame:

@@ -64,6 +64,21 @@ def test_collocations_match_plain_counts(spark, monkeypatch, per_trie, map_bits)
     assert {tuple(row) for row in found.collect()} == expected
 
 
+def test_more_phrases_need_no_more_tries(spark, monkeypatch):
+    built, build = [], phrases.Trie.__init__
+
+    def noted(trie, sequences):
+        built.append(len(sequences))
+        build(trie, sequences)
+
+    monkeypatch.setattr(phrases.Trie, "__init__", noted)
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 40)
+    rows = made_up_rows(300)
+    found = phrases.collocations(frame(spark, rows), 5, 500)
+    assert {tuple(row) for row in found.collect()} == plain_collocations(rows, 5, 500)
+    assert found.count() > 200 and len(built) <= 2 and max(built) <= 40
+
+
 def test_no_collocations(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert phrases.collocations(frame(spark, odd_rows()[:5])).count() == 0
