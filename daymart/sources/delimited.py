@@ -151,7 +151,9 @@ def parse_lines(
         reason = reason.when(key.isNotNull() & ~valid, F.lit(f"bad {day_column}"))
     if day is not None:
         reason = reason.when(F.col(day_column) != day, F.lit(f"{day_column} is not {day}"))
-    return parsed.select("value", *schema.names, reason.alias("_reason"))
+    # Spark would move a filter on the reason down to the lines and parse each line again for every check
+    # in it. It doesn't move filters on a column made by ``explode``.
+    return parsed.select("value", *schema.names, F.explode(F.array(reason)).alias("_reason"))
 
 
 def _regex_quote(sep: str) -> str:

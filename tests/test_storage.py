@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daymart.session import fresh_dir, fresh_name
 from daymart.sources.catalog import create_table, declare_external_table, save_bucketed
@@ -213,3 +214,15 @@ def test_write_delimited_reports_rejects(spark):
     good, _ = read_delimited(spark, f"{work}/lines", df.schema)
     assert [r.id for r in rejects.collect()] == [2]
     assert [r.id for r in good.collect()] == [1]
+
+
+def test_lines_are_parsed_once(spark, tmp_path):
+    spark.createDataFrame([("1\t2",), ("x\t2",), ("1",)], "value string").write.text(f"{tmp_path}/lines")
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
+    good, bad = read_delimited(spark, f"{tmp_path}/lines", schema)
+    assert [tuple(r) for r in good.collect()] == [(1, 2)]
+    assert sorted(r.reason for r in bad.collect()) == ["bad a", "field count"]
+    for df in (good, bad):
+        plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        # A filter that splits the line would do so again for each of its checks.
+        assert not [line for line in plan if "Filter" in line and "split(" in line]
