@@ -26,8 +26,10 @@ STATE_SCHEMA = T.StructType(
     [ORDER_FACTS[name] for name in STATE_COLUMNS]
     + [T.StructField("last_dt", T.StringType()), T.StructField("first_dt", T.StringType())]
 )
-#: Files of one day's orders. A table keeps its number for life; give large warehouses more.
+#: The least number of buckets. One task merges a bucket, so a new table gets more of them if its first
+#: orders would put more than ``BUCKET_ROWS`` rows in each. A table keeps its number for life.
 STATE_BUCKETS = 8
+BUCKET_ROWS = 1_000_000
 _FINAL = ("delivered", "cancelled")
 
 
@@ -61,11 +63,19 @@ def merged_orders(state: DataFrame, incoming: DataFrame, buckets: int = STATE_BU
     return _pick_latest(state.unionByName(_in_buckets(incoming, buckets)))
 
 
+def bucket_count(spark: SparkSession, table: str, incoming: DataFrame) -> int:
+    """The number of buckets that ``table`` has, or should have if ``incoming`` are its first orders."""
+    if spark.catalog.tableExists(table):
+        return int(spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Num Buckets'").first().data_type)
+    return max(STATE_BUCKETS, -(-incoming.count() // BUCKET_ROWS))
+
+
 def stage_merge(
-    spark: SparkSession, table: str, incoming: DataFrame, buckets: int = STATE_BUCKETS
+    spark: SparkSession, table: str, incoming: DataFrame, buckets: int | None = None
 ) -> tuple[str, list[str], set[str]]:
     """Write the partitions that ``incoming`` changes to a new folder, which is returned with the days
     found in it and those that lose all their rows. The table stays as it is."""
+    buckets = buckets or bucket_count(spark, table, incoming)
     create_versioned(spark, table, STATE_SCHEMA, "first_dt", ["order_id"], buckets)
     state = spark.table(table)
     days = [row[0] for row in touched_days(state, incoming, buckets).collect()]
@@ -75,10 +85,13 @@ def stage_merge(
 
 
 def merge_into_state(
-    spark: SparkSession, table: str, incoming: DataFrame, buckets: int = STATE_BUCKETS
+    spark: SparkSession, table: str, incoming: DataFrame, buckets: int | None = None
 ) -> None:
     """Upsert order rows (of one or more days) into the state table ``table``, made if missing.
 
+    ``buckets`` is the table's number of buckets. Without it, an existing table is asked for it, and a new
+    one gets as many as its rows need.
+
     Merging the same rows again changes nothing. An order can move to an earlier day when days
     arrive out of order; earlier days are published first, so such an order is there twice for a
     moment, never missing, and the next merge that meets it keeps one row.

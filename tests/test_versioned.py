@@ -98,3 +98,17 @@ def test_merchant_mart_rebuilds_single_days(spark, small_root):
     marts.rebuild_merchant_mart(table, [part.where("dt <> '20231103'") for part in full], ["20231102", "20231103"])
     assert versioned.partition_keys(spark, table) == {"20231101", "20231102"}
     assert sorted(spark.table(table).where("dt = '20231101'").collect(), key=str) == sorted(before, key=str)
+
+
+def test_state_gets_buckets_for_its_rows(spark, small_root, monkeypatch):
+    monkeypatch.setattr(order_state, "BUCKET_ROWS", 1000)
+    orders = read_table(spark, small_root, "order_facts")
+    day, table = F.col("dt") < "20231110", fresh_name("state")
+    order_state.merge_into_state(spark, table, orders.where(day))
+    buckets = order_state.bucket_count(spark, table, orders.limit(1))
+    assert buckets == -(-orders.where(day).count() // 1000) > order_state.STATE_BUCKETS - 1
+    order_state.merge_into_state(spark, table, orders.where(~day))
+    whole = fresh_name("state")
+    order_state.merge_into_state(spark, whole, orders, 8)
+    rows = [sorted(map(str, order_state.read_order_state(spark, t).collect())) for t in (table, whole)]
+    assert rows[0] == rows[1]
