@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_KEY = "yyyyMMdd"
+MICROSECOND_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_MICROSECOND_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\z"
 
 
 def _epoch_ntz() -> Column:
@@ -19,6 +21,12 @@ def day_key_to_date(day_key: Column) -> Column:
     return F.try_to_date(day_key, DAY_KEY)
 
 
+def is_day_key(text: Column) -> Column:
+    """Whether ``text`` is a valid ``yyyyMMdd`` key. A cast takes a fraction of the time of a parse by pattern."""
+    parts = [F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)]
+    return text.rlike(r"^[0-9]{8}\z") & F.concat_ws("-", *parts).try_cast("date").isNotNull()
+
+
 def date_to_day_key(day: Column) -> Column:
     """``yyyyMMdd`` key of a date (dates carry no zone, so the key is the same everywhere)."""
     return F.date_format(day, DAY_KEY)
@@ -53,7 +61,11 @@ def instant_to_utc_text(ts: Column, pattern: str) -> Column:
 
 def utc_text_to_instant(text: Column, pattern: str) -> Column:
     """Parse UTC wall-clock text into a timestamp instant; null when it does not parse."""
-    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+    if pattern != MICROSECOND_TEXT:
+        return parsed
+    # A cast gives the same instant in a fraction of the time, but would also take other forms of text.
+    return F.when(text.rlike(_MICROSECOND_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp")).otherwise(parsed)
 
 
 def day_keys(first: str, last: str) -> list[str]:

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daymart.functions.dates import instant_to_utc_text, utc_text_to_instant
+from daymart.functions.dates import MICROSECOND_TEXT, instant_to_utc_text, is_day_key, utc_text_to_instant
 
 TAB = "\t"
 NULL_MARKER = "\\N"
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+TIMESTAMP_TEXT = MICROSECOND_TEXT
 
 
 @dataclass(frozen=True)
@@ -70,9 +70,11 @@ def _parse_field(text: Column, dtype: T.DataType, fmt: TextFormat) -> Column:
     if isinstance(dtype, T.StringType):
         return unescape_text(text) if fmt.escaped else text
     if isinstance(dtype, T.DecimalType):
-        # A cast alone would round what does not fit the column, such as 10.005 to 10.01.
+        # A cast alone would round what does not fit the column, such as 10.005 to 10.01. A number that reads
+        # the same after the cast was not rounded; only others need the slow comparison.
+        number = text.try_cast(dtype)
         exact = text.try_cast(T.DecimalType(38, 38 - dtype.precision + dtype.scale))
-        return F.when(exact == text.try_cast(dtype), text.try_cast(dtype))
+        return F.when((number.cast("string") == text) | (exact == number), number)
     if isinstance(dtype, T.TimestampType):
         return utc_text_to_instant(text, fmt.timestamp_pattern)
     if isinstance(dtype, T.DateType):
@@ -147,8 +149,7 @@ def parse_lines(
         )
     if day_column in schema.names:
         key = F.col(day_column)
-        valid = key.rlike("^[0-9]{8}$") & F.try_to_date(key, "yyyyMMdd").isNotNull()
-        reason = reason.when(key.isNotNull() & ~valid, F.lit(f"bad {day_column}"))
+        reason = reason.when(key.isNotNull() & ~is_day_key(key), F.lit(f"bad {day_column}"))
     if day is not None:
         reason = reason.when(F.col(day_column) != day, F.lit(f"{day_column} is not {day}"))
     # Spark would move a filter on the reason down to the lines and parse each line again for every check
